@@ -68,23 +68,19 @@ def exclusive_prefix_sum(df: DataFrame, order: list, value: str, out: str, parti
 
 
 def positional_split(fm: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Label rows 'train'/'test' by position in (atm_id, date) order, nulls last."""
+    """Add ``split``: 'train' for the first floor(fraction * n) rows in
+    (atm_id, transaction_date) order with nulls last, 'test' for the rest."""
     id_order = [F.col("atm_id").asc_nulls_last()]
     per_id = fm.groupBy("atm_id").agg(F.count("*").alias("n_rows"))
     offsets = exclusive_prefix_sum(per_id, id_order, "n_rows", "id_offset")
-    total = per_id.agg(F.sum("n_rows").alias("n_total"))
+    total = offsets.agg(F.sum("n_rows").alias("n_total"))
+    offsets = offsets.select(F.col("atm_id").alias("__id"), "id_offset").crossJoin(F.broadcast(total))
     w = Window.partitionBy("atm_id").orderBy(F.col("transaction_date").asc_nulls_last())
-    pos = fm.select("transaction_date", "atm_id").withColumn("pos_in_id", F.row_number().over(w))
-    pos = pos.join(offsets.select("atm_id", "id_offset"), pos["atm_id"].eqNullSafe(offsets["atm_id"])).drop(
-        offsets["atm_id"]
-    )
-    pos = pos.crossJoin(F.broadcast(total))
+    pos = fm.withColumn("__pos", F.row_number().over(w))
+    pos = pos.join(offsets, pos["atm_id"].eqNullSafe(offsets["__id"]))
     cut = F.floor(F.col("n_total") * F.lit(fraction))
-    return pos.select(
-        "transaction_date",
-        "atm_id",
-        F.when(F.col("id_offset") + F.col("pos_in_id") <= cut, F.lit("train")).otherwise(F.lit("test")).alias("split"),
-    )
+    split = F.when(F.col("id_offset") + F.col("__pos") <= cut, F.lit("train")).otherwise(F.lit("test"))
+    return pos.select(*fm.columns, split.alias("split"))
 
 
 POSITIONAL_SPLIT_SQL = f"""

@@ -176,7 +176,9 @@ def days_to_floor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def positional_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return splits.positional_split(reference_feature_matrix(spark, source_dir))
+    return splits.positional_split(reference_feature_matrix(spark, source_dir)).select(
+        "transaction_date", "atm_id", "split"
+    )
 
 
 def chronological_split(spark: SparkSession, source_dir: str) -> DataFrame:

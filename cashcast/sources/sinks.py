@@ -10,6 +10,7 @@ recomputing the plan.
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,3 +80,43 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a stored table with the schema and column order of ``like``."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created earlier in the same run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
+def merge_partitions(updates: DataFrame, path: str, keys: list[str], partition_by: str) -> DataFrame:
+    """Upsert ``updates`` into a partitioned table by ``keys``.
+
+    Only partitions that receive updates are read and rewritten: their stored
+    rows whose keys are not updated are kept, updated keys take the new rows.
+    The merged partitions are staged first (a table cannot be overwritten
+    while it is being read) and then swapped in with a dynamic partition
+    overwrite; the other partitions are not touched.
+    """
+    spark = updates.sparkSession
+    if not table_exists(spark, path):
+        updates.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        return read_stored(spark, path, updates)
+    existing = read_stored(spark, path, updates)
+    touched = updates.select(partition_by).distinct()
+    kept = existing.join(touched, partition_by, "left_semi").join(updates.select(*keys), keys, "left_anti")
+    staging = path.rstrip("/") + "._staging_" + uuid.uuid4().hex
+    kept.unionByName(updates).write.mode("overwrite").partitionBy(partition_by).parquet(staging)
+    overwrite_partitions(read_stored(spark, staging, updates), path, [partition_by])
+    remove_own_folder(spark, staging)
+    return read_stored(spark, path, updates)
