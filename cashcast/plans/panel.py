@@ -77,3 +77,34 @@ def past_only_feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 def current_batch_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lazy current version of every batch."""
     return batches.current_batches(tables.transactions(spark, source_dir))
+
+
+# Default cutoff of the incremental refresh: loads from this moment on are
+# merged into a panel built from the earlier loads.
+REFRESH_CUTOFF = "2024-12-01 00:00:00"
+
+
+def incremental_daily_refresh(spark: SparkSession, source_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Build the panel from loads before ``cutoff``, then merge the later loads.
+
+    Only machine-days touched by the later loads (their dates, and the dates
+    of the versions they replace) are recomputed and replaced; untouched
+    months are not rewritten.  The result equals a full rebuild; ``touched``
+    marks the machine-days the merge rewrote.
+    """
+    from cashcast.operators import incremental
+
+    run = sinks.job_dir(spark, source_dir, "incremental_refresh", sinks.run_id())
+    batch_path, panel_path = run + "/batches", run + "/panel"
+    tx = tables.transactions(spark, source_dir)
+    t = F.to_timestamp_ntz(F.lit(cutoff))
+    first = incremental.merge_loads(batch_path, tx.where(F.col("loaded_at") < t))
+    incremental.refresh_panel(panel_path, batch_path, first.touched_days())
+    second = incremental.merge_loads(batch_path, tx.where(F.col("loaded_at") >= t))
+    touched = second.touched_days()
+    incremental.refresh_panel(panel_path, batch_path, touched)
+    final = incremental.read_panel(spark, panel_path)
+    flags = touched.select("atm_number", "date", F.lit(True).alias("touched"))
+    return final.join(flags, ["atm_number", "date"], "left").select(
+        *incremental.PANEL_COLUMNS, F.coalesce("touched", F.lit(False)).alias("touched")
+    )

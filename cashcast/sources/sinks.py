@@ -99,24 +99,45 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def merge_partitions(updates: DataFrame, path: str, keys: list[str], partition_by: str) -> DataFrame:
-    """Upsert ``updates`` into a partitioned table by ``keys``.
-
-    Only partitions that receive updates are read and rewritten: their stored
-    rows whose keys are not updated are kept, updated keys take the new rows.
-    The merged partitions are staged first (a table cannot be overwritten
-    while it is being read) and then swapped in with a dynamic partition
-    overwrite; the other partitions are not touched.
+def replace_keys(
+    path: str, touched: DataFrame, rows: DataFrame, keys: list[str], partition_by: str
+) -> None:
+    """Replace every stored row whose key is in ``touched`` by ``rows``.
+
+    ``touched`` carries the keys and their partition value; ``rows`` holds
+    the new rows of those keys (a touched key without a new row is deleted).
+    Only partitions holding a touched key are read and rewritten: their
+    untouched rows are copied, staged (a table cannot be overwritten while
+    it is read) and swapped in with a dynamic partition overwrite.  A
+    partition left without rows is overwritten empty.  Other partitions are
+    not touched.
     """
-    spark = updates.sparkSession
+    spark = rows.sparkSession
     if not table_exists(spark, path):
-        updates.write.mode("overwrite").partitionBy(partition_by).parquet(path)
-        return read_stored(spark, path, updates)
-    existing = read_stored(spark, path, updates)
-    touched = updates.select(partition_by).distinct()
-    kept = existing.join(touched, partition_by, "left_semi").join(updates.select(*keys), keys, "left_anti")
+        rows.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        return
+    existing = read_stored(spark, path, rows)
+    parts = touched.select(partition_by).distinct()
+    kept = existing.join(parts, partition_by, "left_semi").join(touched.select(*keys).distinct(), keys, "left_anti")
     staging = path.rstrip("/") + "._staging_" + uuid.uuid4().hex
-    kept.unionByName(updates).write.mode("overwrite").partitionBy(partition_by).parquet(staging)
-    overwrite_partitions(read_stored(spark, staging, updates), path, [partition_by])
+    kept.unionByName(rows).write.mode("overwrite").partitionBy(partition_by).parquet(staging)
+    staged = read_stored(spark, staging, rows)
+    overwrite_partitions(staged, path, [partition_by])
+    emptied = parts.join(staged.select(partition_by).distinct(), partition_by, "left_anti").collect()
+    for r in emptied:
+        value = r[partition_by]
+        folder = os.path.join(path, f"{partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}")
+        if table_exists(spark, folder):
+            rows.limit(0).drop(partition_by).write.mode("overwrite").parquet(folder)
     remove_own_folder(spark, staging)
-    return read_stored(spark, path, updates)
+
+
+def merge_partitions(updates: DataFrame, path: str, keys: list[str], partition_by: str) -> DataFrame:
+    """Upsert ``updates`` into a partitioned table by ``keys``."""
+    replace_keys(path, updates.select(*keys, partition_by), updates, keys, partition_by)
+    return read_stored(updates.sparkSession, path, updates)
+
+
+def run_id() -> str:
+    """A fresh folder name for one run of a job that keeps state between steps."""
+    return "run-" + uuid.uuid4().hex[:12]
