@@ -36,10 +36,12 @@ class BatchMerge:
 
     replaced: DataFrame
     added: DataFrame
+    load_days: DataFrame
 
     def touched_days(self) -> DataFrame:
-        """Machine-days (atm_number, date, month) whose totals may change."""
-        both = self.replaced.select("atm_id", "date").unionByName(self.added.select("atm_id", "date"))
+        """Machine-days (atm_number, date, month) of every loaded row and of
+        every version a load replaced."""
+        both = self.replaced.select("atm_id", "date").unionByName(self.load_days)
         keyed = both.select(machine_number("atm_id").alias("atm_number"), "date").where(
             F.col("atm_number").isNotNull() & F.col("date").isNotNull()
         )
@@ -58,9 +60,10 @@ def merge_loads(batch_path: str, loads: DataFrame) -> BatchMerge:
     """
     spark = loads.sparkSession
     incoming = _materialize(current_batches(loads))
+    load_days = _materialize(loads.select("atm_id", "date").distinct())
     if not sinks.table_exists(spark, batch_path):
         _with_month(incoming).write.mode("overwrite").partitionBy("month").parquet(batch_path)
-        return BatchMerge(incoming.limit(0), incoming)
+        return BatchMerge(incoming.limit(0), incoming, load_days)
     like = _with_month(incoming)
     stored = sinks.read_stored(spark, batch_path, like)
     prior = _materialize(stored.join(incoming.select("batch_id"), "batch_id", "left_semi").select(*BATCH_COLUMNS))
@@ -69,7 +72,7 @@ def merge_loads(batch_path: str, loads: DataFrame) -> BatchMerge:
     replaced = prior.join(added.select("batch_id"), "batch_id", "left_semi")
     touched = _with_month(replaced).select("batch_id", "month").unionByName(_with_month(added).select("batch_id", "month"))
     sinks.replace_keys(batch_path, touched, _with_month(added), ["batch_id"], "month")
-    return BatchMerge(replaced, added)
+    return BatchMerge(replaced, added, load_days)
 
 
 def refresh_panel(panel_path: str, batch_path: str, touched_days: DataFrame) -> DataFrame:

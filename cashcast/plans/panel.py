@@ -108,3 +108,29 @@ def incremental_daily_refresh(spark: SparkSession, source_dir: str, cutoff: str
     return final.join(flags, ["atm_number", "date"], "left").select(
         *incremental.PANEL_COLUMNS, F.coalesce("touched", F.lit(False)).alias("touched")
     )
+
+
+def _incremental_refresh_sql(cutoff: str) -> str:
+    from cashcast.functions.sqltext import machine_number_sql
+    from cashcast.operators.daily import MACHINE_DAILY_CASH_SQL
+
+    t = f"TIMESTAMP '{cutoff}'"
+    return f"""
+WITH cur AS ({MACHINE_DAILY_CASH_SQL}),
+pre AS (
+  SELECT batch_id, date, atm_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY loaded_at DESC) AS rn
+    FROM atm_transactions WHERE loaded_at < {t}) WHERE rn = 1
+),
+post AS (SELECT batch_id, date, atm_id FROM atm_transactions WHERE loaded_at >= {t}),
+touched AS (
+  SELECT DISTINCT {machine_number_sql('atm_id')} AS atm_number, date FROM (
+    SELECT date, atm_id FROM post
+    UNION ALL SELECT date, atm_id FROM pre WHERE batch_id IN (SELECT batch_id FROM post))
+)
+SELECT cur.*, t.atm_number IS NOT NULL AS touched
+FROM cur LEFT JOIN touched t ON t.atm_number = cur.atm_number AND t.date = cur.date
+"""
+
+
+INCREMENTAL_DAILY_REFRESH_SQL = _incremental_refresh_sql(REFRESH_CUTOFF)
