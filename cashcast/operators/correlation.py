@@ -35,9 +35,8 @@ def _pair_r(a: str, b: str) -> F.Column:
     denom = F.sqrt(sxx * syy)
     if a == b:
         return F.when(sxx > 0, F.lit(1.0))
-    r = F.when(denom > 0, sxy / denom)
-    # Clamp rounding just outside [-1, 1].
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # Clamp rounding just outside [-1, 1]; undefined pairs stay null.
+    return F.when(denom > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / denom)))
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
