@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -117,15 +118,18 @@ def replace_keys(
         rows.write.mode("overwrite").partitionBy(partition_by).parquet(path)
         return
     existing = read_stored(spark, path, rows)
-    parts = touched.select(partition_by).distinct()
-    kept = existing.join(parts, partition_by, "left_semi").join(touched.select(*keys).distinct(), keys, "left_anti")
+    parts = touched.select(F.col(partition_by).alias("__part")).distinct()
+    # Null is a partition value of its own (rows without a date), so match null-safely.
+    in_parts = existing.join(parts, existing[partition_by].eqNullSafe(parts["__part"]), "left_semi")
+    kept = in_parts.join(touched.select(*keys).distinct(), keys, "left_anti")
     staging = path.rstrip("/") + "._staging_" + uuid.uuid4().hex
     kept.unionByName(rows).write.mode("overwrite").partitionBy(partition_by).parquet(staging)
     staged = read_stored(spark, staging, rows)
     overwrite_partitions(staged, path, [partition_by])
-    emptied = parts.join(staged.select(partition_by).distinct(), partition_by, "left_anti").collect()
+    present = staged.select(F.col(partition_by).alias("__have")).distinct()
+    emptied = parts.join(present, parts["__part"].eqNullSafe(present["__have"]), "left_anti").collect()
     for r in emptied:
-        value = r[partition_by]
+        value = r["__part"]
         folder = os.path.join(path, f"{partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}")
         if table_exists(spark, folder):
             rows.limit(0).drop(partition_by).write.mode("overwrite").parquet(folder)

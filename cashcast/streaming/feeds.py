@@ -38,7 +38,8 @@ def stream_path(path: str) -> str:
 
 
 def parquet_feed(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    # Feed folders may hold sub-folders of files (one per drop).
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_path(path))

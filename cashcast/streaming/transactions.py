@@ -37,6 +37,8 @@ def batch_upsert_stream(spark: SparkSession, feed_path: str, state_dir: str, max
         incremental.merge_loads(batch_path, micro)
 
     run_available(parquet_feed(spark, feed_path, TRANSACTION_SCHEMA, max_files), handle, os.path.join(state_dir, "checkpoint"))
+    if not sinks.table_exists(spark, batch_path):
+        return spark.createDataFrame([], TRANSACTION_SCHEMA)
     return incremental.read_batches(spark, batch_path)
 
 
