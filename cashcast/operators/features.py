@@ -133,3 +133,10 @@ SELECT atm_number, date, cash_out,
 FROM p
 WINDOW w AS (PARTITION BY atm_number ORDER BY date)
 """
+
+
+DEMAND_SPIKE_DAYS_SQL = f"""
+SELECT atm_number, date, cash_out, past_mean_3, cash_out / past_mean_3 AS ratio
+FROM ({PAST_ONLY_FEATURE_MATRIX_SQL})
+WHERE cash_out IS NOT NULL AND past_count_3 = 3 AND past_mean_3 > 0 AND cash_out > 3 * past_mean_3
+"""

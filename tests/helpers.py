@@ -17,25 +17,49 @@ def ts(s):
     return dt.datetime.fromisoformat(s) if s else None
 
 
-def norm(v, places=6):
+def _coarse(v):
+    """Sort key part: floats at 4 significant digits, so engine noise in the
+    last bits never changes the order of rows."""
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, places)
+        return "nan" if math.isnan(v) else float(f"{v:.4g}")
     return v
 
 
-def rows_of(df):
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=_key)
+def _key(r):
+    return tuple((x is None, str(type(x)), _coarse(x) if x is not None else 0) for x in r)
 
 
-def _key(r):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+class Rows(list):
+    """Sorted result rows; equality treats floats as equal within 1e-9 relative."""
+
+    def __eq__(self, other):
+        if len(self) != len(other):
+            return False
+        for a, b in zip(self, other):
+            if len(a) != len(b):
+                return False
+            for x, y in zip(a, b):
+                if isinstance(x, float) and isinstance(y, float):
+                    if math.isnan(x) and math.isnan(y):
+                        continue
+                    if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                        return False
+                elif x != y:
+                    return False
+        return True
+
+    __hash__ = None
+
+
+def rows_of(df):
+    return Rows(sorted((tuple(r) for r in df.collect()), key=_key))
 
 
 def duck_rows(folder, sql):
     con = duckdb.connect()
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
-    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
+    return Rows(sorted((tuple(r) for r in con.execute(sql).fetchall()), key=_key))
 
 
 def write_tables(spark, folder, frames):
