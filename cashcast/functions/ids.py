@@ -19,7 +19,15 @@ def strip_ws(c) -> Column:
     return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")
 
 
+# The whole rule as one anchored pattern: optional white space, one optional
+# prefix, 1 to 18 digits, optional white space.
+_NUMBER_PATTERN = r"^\s*(?:" + ID_PREFIX + r")?([0-9]{1,18})\s*$"
+
+
 def machine_number(c) -> Column:
-    """Machine number (bigint) of a raw id column, null when it has none."""
-    rest = F.regexp_replace(strip_ws(c), "^" + ID_PREFIX, "")
-    return F.when(rest.rlike(r"^[0-9]{1,18}$"), rest.cast("bigint"))
+    """Machine number (bigint) of a raw id column, null when it has none.
+
+    One regex evaluation per row: this runs on every raw transaction row.
+    """
+    digits = F.regexp_extract(F.col(c) if isinstance(c, str) else c, _NUMBER_PATTERN, 1)
+    return F.when(digits != "", digits.cast("bigint"))

@@ -32,13 +32,36 @@ class ForestSettings:
     min_split: int = 2
     seed: int = 42
     max_bins: int = 32
-    # Memory for one task's split statistics.  Every concurrent task holds one
-    # such buffer, so it is kept small enough for many tasks per executor;
-    # deeper trees then take more passes, not more memory.
-    max_memory_mb: int = 64
+    # Memory for one task's split statistics; None sizes it from the executor
+    # heap (see split_memory_mb).
+    max_memory_mb: int | None = None
 
 
-def forest_pipeline(predictors: list[str], label: str, settings: ForestSettings = ForestSettings()) -> Pipeline:
+def split_memory_mb(spark) -> int:
+    """Per-task memory for split statistics.
+
+    Every concurrently running task holds one such buffer, so the budget is a
+    share of the executor heap divided by its task slots, clamped to
+    [64, 1024] MB.  A smaller budget only means more passes over the data.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**20
+        slots = sc.defaultParallelism
+    else:
+        heap_mb = _size_mb(conf.get("spark.executor.memory", "1g"))
+        slots = int(conf.get("spark.executor.cores", "1"))
+    return int(min(1024, max(64, heap_mb * 0.3 / max(1, slots))))
+
+
+def _size_mb(text: str) -> float:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    t = text.strip().lower().rstrip("b")
+    return float(t[:-1]) * units[t[-1]] if t and t[-1] in units else float(t) / 2**20
+
+
+def forest_pipeline(predictors: list[str], label: str, settings: ForestSettings = ForestSettings(), memory_mb: int = 64) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(predictors), outputCol="features", handleInvalid="error")
     rf = RandomForestRegressor(
         featuresCol="features",
@@ -50,7 +73,7 @@ def forest_pipeline(predictors: list[str], label: str, settings: ForestSettings
         featureSubsetStrategy="all",
         maxBins=settings.max_bins,
         seed=settings.seed,
-        maxMemoryInMB=settings.max_memory_mb,
+        maxMemoryInMB=settings.max_memory_mb or memory_mb,
         cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, rf])
@@ -74,7 +97,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def fit_forest(train: DataFrame, predictors: list[str], label: str, settings: ForestSettings = ForestSettings()) -> PipelineModel:
-    return forest_pipeline(predictors, label, settings).fit(train)
+    memory = settings.max_memory_mb or split_memory_mb(train.sparkSession)
+    return forest_pipeline(predictors, label, settings, memory).fit(train)
 
 
 def fit_many(jobs: list, parallelism: int = 4) -> list:
