@@ -1,10 +1,10 @@
 """Daily tables: the raw-id daily table and the clean machine panel.
 
-``daily_features`` is the daily table the reference builds: one row per
+``daily_features`` is the daily table of the published workflow: one row per
 (date, raw atm_id) with every transaction row counted, the machine's location
 from the master sheet and the day's risk indicators.  The dimensions are
 reduced to one row per key *before* the join, so the join never multiplies
-transaction rows; the reference's inflated totals are available on request
+transaction rows; the inflated totals of a sum over joined rows are available on request
 (``fanout=True``) by multiplying with the dimension row counts.
 
 ``machine_daily_cash`` is the clean panel forecasting uses: current batch

@@ -13,8 +13,8 @@ from cashcast.functions import day_of_week, is_weekend
 from cashcast.functions.sqltext import is_weekend_sql, weekday_sql
 from cashcast.operators.daily import DAILY_FEATURES_SQL, MACHINE_DAILY_CASH_SQL
 
-# Predictors of the reference's forest, in model order.
-REFERENCE_PREDICTORS = [
+# Predictors of the same-day forest, in model order.
+SAME_DAY_PREDICTORS = [
     "total_transactions",
     "day_of_week",
     "is_weekend",
@@ -24,7 +24,7 @@ REFERENCE_PREDICTORS = [
     "cash_out_lag_2",
     "cash_out_rolling_mean_3d",
 ]
-REFERENCE_LABEL = "total_cash_out"
+SAME_DAY_LABEL = "total_cash_out"
 
 # Predictors of the past-only forecaster, in model order.
 PAST_ONLY_PREDICTORS = [
@@ -54,7 +54,7 @@ def calendar_columns(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def feature_matrix(daily: DataFrame) -> DataFrame:
-    """The reference's model input: the daily table plus seven derived columns.
+    """The same-day model input: the daily table plus seven derived columns.
 
     cash_out_lag_1/2 are the totals one and two rows earlier for the same raw
     atm_id (0 when absent or null).  cash_out_rolling_mean_3d averages the

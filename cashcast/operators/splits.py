@@ -1,6 +1,6 @@
 """Train/test splits of the feature matrices.
 
-``positional_split`` reproduces the reference's split: rows in (atm_id text,
+``positional_split`` is the published workflow's split: rows in (atm_id text,
 date) order, the first 80% train.  Row positions over the whole table are a
 prefix sum; it is computed without a global single-partition window: rows
 are counted per atm_id, the per-id counts are range-partitioned and summed

@@ -1,8 +1,9 @@
-"""Forest jobs: the reference's training runs and the past-only forecaster.
+"""Forest jobs: the same-day model and the past-only forecaster.
 
-The reference's forest (``fit_reference_forest``) predicts a day's cash out
-from same-day inputs, including a rolling mean that contains the label; it
-is kept to reproduce the published workflow.  The forecaster
+The same-day forest predicts a day's cash out from inputs of that same day,
+including a rolling mean that contains the label; it reproduces the
+published training workflow and its error figures, but cannot score a day
+before it happens.  The forecaster
 (``train_past_only_forest``) uses only earlier days, is split by date, and
 is the model the evening forecast, the three-day forecast and the
 model-driven refill alerts load.
@@ -16,8 +17,8 @@ from cashcast.functions import day_of_week, is_weekend
 from cashcast.models import forest
 from cashcast.models.forest import ForestSettings
 from cashcast.operators import cleaning, features, policy, positions, splits
-from cashcast.operators.features import PAST_ONLY_LABEL, PAST_ONLY_PREDICTORS, REFERENCE_LABEL, REFERENCE_PREDICTORS
-from cashcast.plans.panel import machine_panel, past_only_feature_matrix, reference_feature_matrix
+from cashcast.operators.features import PAST_ONLY_LABEL, PAST_ONLY_PREDICTORS, SAME_DAY_LABEL, SAME_DAY_PREDICTORS
+from cashcast.plans.panel import machine_panel, past_only_feature_matrix, same_day_feature_matrix
 from cashcast.sources import sinks, tables
 
 PAST_ONLY_MODEL = "past_only_forest"
@@ -27,14 +28,14 @@ def model_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return sinks.job_dir(spark, source_dir, "models", name)
 
 
-# --- the reference's training runs -------------------------------------------------
+# --- the same-day model ----------------------------------------------------------
 
 
 def _positional_frames(spark: SparkSession, source_dir: str):
-    fm = splits.positional_split(reference_feature_matrix(spark, source_dir))
-    cols = REFERENCE_PREDICTORS + [REFERENCE_LABEL, "split"]
+    fm = splits.positional_split(same_day_feature_matrix(spark, source_dir))
+    cols = SAME_DAY_PREDICTORS + [SAME_DAY_LABEL, "split"]
     fm = forest.materialize(fm.select(*cols))
-    usable = forest.complete_rows(fm, REFERENCE_PREDICTORS, REFERENCE_LABEL)
+    usable = forest.complete_rows(fm, SAME_DAY_PREDICTORS, SAME_DAY_LABEL)
     return fm, usable
 
 
@@ -43,8 +44,8 @@ def train_evaluate_forest(spark: SparkSession, source_dir: str, settings: Forest
     fm, usable = _positional_frames(spark, source_dir)
     train = usable.where(F.col("split") == "train")
     test = usable.where(F.col("split") == "test")
-    model = forest.fit_forest(train, REFERENCE_PREDICTORS, REFERENCE_LABEL, settings)
-    errs = forest.error_metrics(model.transform(test), REFERENCE_LABEL)
+    model = forest.fit_forest(train, SAME_DAY_PREDICTORS, SAME_DAY_LABEL, settings)
+    errs = forest.error_metrics(model.transform(test), SAME_DAY_LABEL)
     counts = fm.agg(
         F.count("*").alias("all_rows"),
     ).crossJoin(
@@ -64,19 +65,19 @@ def train_evaluate_forest(spark: SparkSession, source_dir: str, settings: Forest
 
 
 def forest_feature_importance(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Rank the reference forest's predictors by impurity importance."""
+    """Rank the same-day forest's predictors by impurity importance."""
     _, usable = _positional_frames(spark, source_dir)
-    model = forest.fit_forest(usable.where(F.col("split") == "train"), REFERENCE_PREDICTORS, REFERENCE_LABEL, settings)
+    model = forest.fit_forest(usable.where(F.col("split") == "train"), SAME_DAY_PREDICTORS, SAME_DAY_LABEL, settings)
     return forest.feature_importances(model, spark)
 
 
 def export_forest_model(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Refit the reference forest on all complete rows, save it (overwriting)
+    """Refit the same-day forest on all complete rows, save it (overwriting)
     and return the predictor order read back from the saved model."""
-    fm = reference_feature_matrix(spark, source_dir).select(*REFERENCE_PREDICTORS, REFERENCE_LABEL)
-    usable = forest.materialize(forest.complete_rows(fm, REFERENCE_PREDICTORS, REFERENCE_LABEL))
-    model = forest.fit_forest(usable, REFERENCE_PREDICTORS, REFERENCE_LABEL, settings)
-    path = model_path(spark, source_dir, "reference_forest")
+    fm = same_day_feature_matrix(spark, source_dir).select(*SAME_DAY_PREDICTORS, SAME_DAY_LABEL)
+    usable = forest.materialize(forest.complete_rows(fm, SAME_DAY_PREDICTORS, SAME_DAY_LABEL))
+    model = forest.fit_forest(usable, SAME_DAY_PREDICTORS, SAME_DAY_LABEL, settings)
+    path = model_path(spark, source_dir, "same_day_forest")
     forest.save_model(model, path)
     names = forest.predictor_list(forest.load_model(path))
     return spark.createDataFrame(list(enumerate(names)), "position int, feature string")
@@ -243,9 +244,9 @@ def tune_forest_grid(spark: SparkSession, source_dir: str, parallelism: int = 4)
     the least validation RMSE is chosen (ties: fewer trees, then smaller
     depth, then smaller min_split).
     """
-    fm = reference_feature_matrix(spark, source_dir)
+    fm = same_day_feature_matrix(spark, source_dir)
     outer = splits.chronological_split(fm, "transaction_date").where(F.col("split") == "train")
-    rows = forest.complete_rows(outer.select("transaction_date", *REFERENCE_PREDICTORS, REFERENCE_LABEL), REFERENCE_PREDICTORS, REFERENCE_LABEL)
+    rows = forest.complete_rows(outer.select("transaction_date", *SAME_DAY_PREDICTORS, SAME_DAY_LABEL), SAME_DAY_PREDICTORS, SAME_DAY_LABEL)
     rows = forest.materialize(rows)
     inner = forest.materialize(
         splits.chronological_split(rows.drop("split", "cutoff"), "transaction_date")
@@ -258,8 +259,8 @@ def tune_forest_grid(spark: SparkSession, source_dir: str, parallelism: int = 4)
 
         def run():
             s = ForestSettings(num_trees=trees, max_depth=depth, min_split=min_split)
-            model = forest.fit_forest(fit_rows, REFERENCE_PREDICTORS, REFERENCE_LABEL, s)
-            rmse = forest.error_metrics(model.transform(val_rows), REFERENCE_LABEL).first()["rmse"]
+            model = forest.fit_forest(fit_rows, SAME_DAY_PREDICTORS, SAME_DAY_LABEL, s)
+            rmse = forest.error_metrics(model.transform(val_rows), SAME_DAY_LABEL).first()["rmse"]
             return (trees, depth, min_split, float(rmse) if rmse is not None else None)
 
         return run

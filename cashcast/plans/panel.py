@@ -40,7 +40,7 @@ def daily_table_with_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def reference_feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def same_day_feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily table with calendar, lag and three-row rolling-mean columns."""
     return features.feature_matrix(daily_table(spark, source_dir))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.operators import approx, audit, batches, cleaning, features, positions, profile, splits
-from cashcast.plans.panel import daily_table, machine_panel, past_only_feature_matrix, reference_feature_matrix
+from cashcast.plans.panel import daily_table, machine_panel, past_only_feature_matrix, same_day_feature_matrix
 from cashcast.sources import sinks, tables
 
 
@@ -79,7 +79,7 @@ def liquidity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def network_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.network_daily_trend(reference_feature_matrix(spark, source_dir))
+    return profile.network_daily_trend(same_day_feature_matrix(spark, source_dir))
 
 
 def weekend_peaks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,14 +136,14 @@ def spike_days(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     from cashcast.operators import correlation
 
-    return correlation.correlation_matrix(reference_feature_matrix(spark, source_dir), correlation.CORRELATION_COLUMNS)
+    return correlation.correlation_matrix(same_day_feature_matrix(spark, source_dir), correlation.CORRELATION_COLUMNS)
 
 
 def collinear_predictors(spark: SparkSession, source_dir: str) -> DataFrame:
     from cashcast.operators import correlation
 
     return correlation.screen_collinear(
-        reference_feature_matrix(spark, source_dir), features.REFERENCE_PREDICTORS, features.REFERENCE_LABEL
+        same_day_feature_matrix(spark, source_dir), features.SAME_DAY_PREDICTORS, features.SAME_DAY_LABEL
     )
 
 
@@ -176,13 +176,13 @@ def days_to_floor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def positional_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return splits.positional_split(reference_feature_matrix(spark, source_dir)).select(
+    return splits.positional_split(same_day_feature_matrix(spark, source_dir)).select(
         "transaction_date", "atm_id", "split"
     )
 
 
 def chronological_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = splits.chronological_split(reference_feature_matrix(spark, source_dir), "transaction_date")
+    s = splits.chronological_split(same_day_feature_matrix(spark, source_dir), "transaction_date")
     return s.select("transaction_date", "atm_id", "split", "cutoff")
 
 

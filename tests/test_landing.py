@@ -12,7 +12,7 @@ from helpers import LINES_SCHEMA, write_tables
 
 
 def python_fields(line):
-    """Reference splitter: commas outside double quotes split, "" is a quote,
+    """Plain splitter: commas outside double quotes split, "" is a quote,
     an unclosed quote runs to the end, values trimmed, tokens become None."""
     fields, buf, in_q, at_start, i = [], "", False, True, 0
     while i < len(line):
