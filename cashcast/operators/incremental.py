@@ -62,7 +62,9 @@ def merge_loads(batch_path: str, loads: DataFrame) -> BatchMerge:
     incoming = _materialize(current_batches(loads))
     load_days = _materialize(loads.select("atm_id", "date").distinct())
     if not sinks.table_exists(spark, batch_path):
-        _with_month(incoming).write.mode("overwrite").partitionBy("month").parquet(batch_path)
+        _with_month(incoming).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            "month"
+        ).parquet(batch_path)
         return BatchMerge(incoming.limit(0), incoming, load_days)
     like = _with_month(incoming)
     stored = sinks.read_stored(spark, batch_path, like)

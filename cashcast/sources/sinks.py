@@ -60,7 +60,9 @@ def write_table(
     column order of ``df``.
     """
     out = df.orderBy(*order_by) if order_by else df
-    writer = out.write.mode("overwrite").format("parquet")
+    # A full replacement: stale partitions must go even when the session
+    # defaults to dynamic partition overwrites.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -115,7 +117,7 @@ def replace_keys(
     """
     spark = rows.sparkSession
     if not table_exists(spark, path):
-        rows.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(path)
         return
     existing = read_stored(spark, path, rows)
     parts = touched.select(F.col(partition_by).alias("__part")).distinct()
@@ -123,7 +125,7 @@ def replace_keys(
     in_parts = existing.join(parts, existing[partition_by].eqNullSafe(parts["__part"]), "left_semi")
     kept = in_parts.join(touched.select(*keys).distinct(), keys, "left_anti")
     staging = path.rstrip("/") + "._staging_" + uuid.uuid4().hex
-    kept.unionByName(rows).write.mode("overwrite").partitionBy(partition_by).parquet(staging)
+    kept.unionByName(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(staging)
     staged = read_stored(spark, staging, rows)
     overwrite_partitions(staged, path, [partition_by])
     present = staged.select(F.col(partition_by).alias("__have")).distinct()
