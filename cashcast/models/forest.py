@@ -52,7 +52,7 @@ def split_memory_mb(spark) -> int:
     else:
         heap_mb = _size_mb(conf.get("spark.executor.memory", "1g"))
         slots = int(conf.get("spark.executor.cores", "1"))
-    return int(min(1024, max(64, heap_mb * 0.3 / max(1, slots))))
+    return int(min(1024, max(64, heap_mb * 0.5 / max(1, slots))))
 
 
 def _size_mb(text: str) -> float:
@@ -91,9 +91,15 @@ def complete_rows(df: DataFrame, predictors: list[str], label: str) -> DataFrame
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a frame into the shared folder, cutting its lineage."""
-    sinks.shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Checkpoint a frame into the shared folder, cutting its lineage.
+
+    Rows are first spread over all task slots: adaptive execution coalesces a
+    small result into few partitions, and every pass MLlib makes over a
+    training frame runs one task per partition.
+    """
+    spark = df.sparkSession
+    sinks.shared_root(spark)
+    return df.repartition(spark.sparkContext.defaultParallelism).checkpoint(eager=True)
 
 
 def fit_forest(train: DataFrame, predictors: list[str], label: str, settings: ForestSettings = ForestSettings()) -> PipelineModel:

@@ -33,6 +33,16 @@ def quarantine_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_landing_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole ingest over the landing_lines table of a source folder."""
+    return load_routed_tables(tables.landing(spark, source_dir), sinks.job_dir(spark, source_dir))
+
+
+def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole ingest over a folder of raw landing files."""
+    return load_routed_tables(landing.read_landing_folder(spark, folder), sinks.job_dir(spark, folder))
+
+
+def load_routed_tables(lines: DataFrame, out_root: str) -> DataFrame:
     """Replace each routed raw table with the typed rows of its loaded file.
 
     Fails before writing anything when no file routes to a table.  Parsed
@@ -40,20 +50,21 @@ def load_landing_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     single time for all three targets; each target is then overwritten,
     which makes a rerun leave the tables unchanged.
     """
-    lines = tables.landing(spark, source_dir)
-    routes = sinks.write_table(landing.route_files(lines), sinks.job_dir(spark, source_dir, "landing_routes"))
+    import os
+
+    routes = sinks.write_table(landing.route_files(lines), os.path.join(out_root, "landing_routes"))
     targets = [r["target_table"] for r in routes.where(F.col("target_table").isNotNull()).select("target_table").distinct().collect()]
     if not targets:
         raise ValueError("no landing file routes to a raw table")
     parsed = landing.parsed_lines(lines, routes).where(F.col("loaded"))
-    parsed = sinks.write_table(parsed, sinks.job_dir(spark, source_dir, "landing_parsed"))
+    parsed = sinks.write_table(parsed, os.path.join(out_root, "landing_parsed"))
     quarantine = parsed.where(F.col("reason").isNotNull()).groupBy("target_table").agg(
         F.count("*").alias("lines_quarantined")
     )
     reports = []
     for table in sorted(targets):
         rows = landing.typed_rows(parsed, table)
-        stored = sinks.write_table(rows.drop("line_no"), sinks.job_dir(spark, source_dir, "loaded", table))
+        stored = sinks.write_table(rows.drop("line_no"), os.path.join(out_root, "loaded", table))
         reports.append(
             stored.groupBy().agg(F.count("*").alias("rows_loaded")).select(F.lit(table).alias("target_table"), "rows_loaded")
         )

@@ -243,3 +243,19 @@ READ_RISK_CSV_SQL = _read_sql("corporate_risk")
 QUARANTINE_LANDING_LINES_SQL = (
     f"SELECT file_name, line_no, target_table, reason, line FROM ({_PARSED_SQL}) WHERE reason IS NOT NULL"
 )
+
+
+def read_landing_folder(spark, folder: str) -> DataFrame:
+    """Read a folder of raw landing files into (file_name, line_no, line) rows.
+
+    Each file is read whole by one task and split into numbered lines (the
+    line break is removed; a trailing carriage return stays for the parser to
+    strip).  Landing drops are individual CSV exports, so a file fits a task;
+    the folder as a whole is read in parallel, one file per task.
+    """
+    raw = spark.read.text(folder, wholetext=True)
+    files = raw.select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+    # A final line break ends the last line rather than starting an empty one.
+    body = F.regexp_replace("value", "\n$", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -152,3 +152,33 @@ def test_full_load_fails_without_routed_files(spark, workdir):
     with pytest.raises(ValueError):
         ingest.load_landing_tables(spark, folder)
     assert not os.path.exists(os.path.join(folder, "loaded"))
+
+
+def test_read_landing_folder(spark, workdir):
+    # Made-up CSV drops for the test.
+    folder = os.path.join(workdir, "drop")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "Cash_MANAGEMENT.csv"), "w", newline="") as f:
+        f.write("Date,ATM_ID,Location_Type,Cash_Demand_Next_Day\r\n2022-01-01,ATM_000007,Mall,5\r\n")
+    with open(os.path.join(folder, "notes.txt"), "w") as f:
+        f.write("first\n\nthird")
+    rows = sorted(map(tuple, landing.read_landing_folder(spark, folder).collect()))
+    assert rows == [
+        ("Cash_MANAGEMENT.csv", 1, "Date,ATM_ID,Location_Type,Cash_Demand_Next_Day\r"),
+        ("Cash_MANAGEMENT.csv", 2, "2022-01-01,ATM_000007,Mall,5\r"),
+        ("notes.txt", 1, "first"),
+        ("notes.txt", 2, ""),
+        ("notes.txt", 3, "third"),
+    ]
+    routes = {r.file_name: r.target_table for r in landing.route_files(landing.read_landing_folder(spark, folder)).collect()}
+    assert routes == {"Cash_MANAGEMENT.csv": "atm_master", "notes.txt": None}
+
+
+def test_load_landing_folder(spark, workdir):
+    # Made-up CSV drops for the test.
+    folder = os.path.join(workdir, "drop")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "daily_trans_01.csv"), "w") as f:
+        f.write("Date,ATM_ID,Amount,Number_of_Trxs\n2024-01-01,7,10,1\n2024-02-30,7,10,1\n")
+    out = sorted(map(tuple, ingest.load_landing_folder(spark, folder).collect()))
+    assert out == [("atm_transactions", "daily_trans_01.csv", 1, 1)]
