@@ -12,8 +12,10 @@ from cashcast.functions import machine_number
 
 # Sketch accuracy for quantiles: rank error at most 1/ACCURACY of the values.
 QUANTILE_ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch (log2 of its buckets): relative standard
+# error about 0.8%, and exact counts while a group is small (the sketch keeps
+# a list of hashes until it grows past that).
+DISTINCT_LG_K = 14
 
 
 def approx_median(df: DataFrame, col: str) -> DataFrame:
@@ -40,7 +42,8 @@ def approx_active_machines(tx: DataFrame) -> DataFrame:
     t = tx.withColumn("atm_number", machine_number("atm_id")).where(
         F.col("date").isNotNull() & F.col("atm_number").isNotNull()
     )
-    return t.groupBy("date").agg(
+    out = t.groupBy("date").agg(
         F.count("*").alias("row_count"),
-        F.approx_count_distinct("atm_number", DISTINCT_RSD).alias("active_machines"),
+        F.hll_sketch_agg("atm_number", DISTINCT_LG_K).alias("sketch"),
     )
+    return out.select("date", "row_count", F.hll_sketch_estimate("sketch").cast("bigint").alias("active_machines"))
