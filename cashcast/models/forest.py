@@ -42,7 +42,7 @@ def split_memory_mb(spark) -> int:
 
     Every concurrently running task holds one such buffer, so the budget is a
     share of the executor heap divided by its task slots, clamped to
-    [64, 1024] MB.  A smaller budget only means more passes over the data.
+    [16, 1024] MB.  A smaller budget only means more passes over the data.
     """
     sc = spark.sparkContext
     conf = sc.getConf()
@@ -52,7 +52,7 @@ def split_memory_mb(spark) -> int:
     else:
         heap_mb = _size_mb(conf.get("spark.executor.memory", "1g"))
         slots = int(conf.get("spark.executor.cores", "1"))
-    return int(min(1024, max(64, heap_mb * 0.5 / max(1, slots))))
+    return int(min(1024, max(16, heap_mb * 0.25 / max(1, slots))))
 
 
 def _size_mb(text: str) -> float:
@@ -107,7 +107,21 @@ def fit_forest(train: DataFrame, predictors: list[str], label: str, settings: Fo
     return forest_pipeline(predictors, label, settings, memory).fit(train)
 
 
-def fit_many(jobs: list, parallelism: int = 4) -> list:
+def fit_parallelism(spark, requested: int) -> int:
+    """How many fits may run side by side.
+
+    Each concurrent fit keeps its own trees and bagging state in memory; in
+    local mode those share one JVM heap with the tasks, so small heaps fit
+    one model at a time (about 1.5 GB of heap per concurrent fit).
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return max(1, requested)
+    heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**20
+    return max(1, min(requested, int(heap_mb // 1536)))
+
+
+def fit_many(spark, jobs: list, parallelism: int = 4) -> list:
     """Run independent fits concurrently (each a callable returning a result).
 
     Every fit is a sequence of short Spark jobs; running a few side by side
@@ -116,7 +130,7 @@ def fit_many(jobs: list, parallelism: int = 4) -> list:
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=fit_parallelism(spark, parallelism)) as pool:
         return list(pool.map(lambda job: job(), jobs))
 
 

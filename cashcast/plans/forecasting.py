@@ -265,7 +265,7 @@ def tune_forest_grid(spark: SparkSession, source_dir: str, parallelism: int = 4)
 
         return run
 
-    results = forest.fit_many([job(p) for p in TUNING_GRID], parallelism)
+    results = forest.fit_many(spark, [job(p) for p in TUNING_GRID], parallelism)
     grid = spark.createDataFrame(results, "num_trees int, max_depth int, min_split int, validation_rmse double")
     w = Window.orderBy(
         F.col("validation_rmse").asc_nulls_last(), F.col("num_trees"), F.col("max_depth"), F.col("min_split")
@@ -313,7 +313,7 @@ def rolling_origin_backtest(
 
         return run
 
-    results = forest.fit_many([job(s, o) for s, o in zip(shares, origins)], parallelism)
+    results = forest.fit_many(spark, [job(s, o) for s, o in zip(shares, origins)], parallelism)
     return spark.createDataFrame(
         results,
         "train_share double, origin date, train_rows bigint, scored_rows bigint, mae double, rmse double, "

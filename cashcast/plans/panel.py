@@ -79,6 +79,20 @@ def current_batch_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return batches.current_batches(tables.transactions(spark, source_dir))
 
 
+def upsert_batch_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the transaction loads into the stored batch table keyed by batch_id.
+
+    The table persists between runs: a later loaded_at replaces a stored row,
+    and replaying loads that were already merged changes nothing, so running
+    the job again over the same feed leaves the table as it was.
+    """
+    from cashcast.operators import incremental
+
+    path = sinks.job_dir(spark, source_dir, "batch_table")
+    incremental.merge_loads(path, tables.transactions(spark, source_dir))
+    return incremental.read_batches(spark, path)
+
+
 # Default cutoff of the incremental refresh: loads from this moment on are
 # merged into a panel built from the earlier loads.
 REFRESH_CUTOFF = "2024-12-01 00:00:00"

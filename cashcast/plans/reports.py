@@ -114,12 +114,24 @@ def network_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.capacity_utilization(machine_panel(spark, source_dir))
 
 
+# Buckets of the location history table (by machine number).
+HISTORY_BUCKETS = 16
+
+
 def location_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the location history table keyed by (atm_number, valid_from)."""
+    """Merge the periods built from the master snapshots into the history table.
+
+    The table is keyed by (atm_number, valid_from) and bucketed by machine;
+    every machine in the new build has its periods replaced as a whole (a
+    period that no longer exists is withdrawn), other machines keep theirs,
+    and only buckets holding a rebuilt machine are rewritten.
+    """
     hist = profile.machine_location_history(tables.master(spark, source_dir))
-    return sinks.write_table(
-        hist, sinks.job_dir(spark, source_dir, "machine_location_history"), order_by=["atm_number", "valid_from"]
-    )
+    hist = hist.withColumn("bucket", F.pmod(F.xxhash64("atm_number"), F.lit(HISTORY_BUCKETS)))
+    path = sinks.job_dir(spark, source_dir, "machine_location_history")
+    touched = hist.select("atm_number", "bucket").distinct()
+    sinks.replace_keys(path, touched, hist, ["atm_number"], "bucket")
+    return sinks.read_stored(spark, path, hist).drop("bucket")
 
 
 def spike_days(spark: SparkSession, source_dir: str) -> DataFrame:
