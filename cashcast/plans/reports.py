@@ -232,3 +232,17 @@ def approx_demand_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_active_machines(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_active_machines(tables.transactions(spark, source_dir))
+
+
+def naive_error_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cashcast.operators import policy
+
+    return policy.naive_error_by_location(
+        past_only_feature_matrix(spark, source_dir), profile.latest_location_keys(tables.master(spark, source_dir))
+    )
+
+
+def weekday_forecast_bias(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cashcast.operators import policy
+
+    return policy.weekday_forecast_bias(past_only_feature_matrix(spark, source_dir))
