@@ -18,7 +18,7 @@ from cashcast.models import forest
 from cashcast.models.forest import ForestSettings
 from cashcast.operators import cleaning, features, policy, positions, splits
 from cashcast.operators.features import PAST_ONLY_LABEL, PAST_ONLY_PREDICTORS, SAME_DAY_LABEL, SAME_DAY_PREDICTORS
-from cashcast.plans.panel import machine_panel, past_only_feature_matrix, same_day_feature_matrix
+from cashcast.plans.panel import machine_panel, past_only_feature_matrix, require_daily_rows, same_day_feature_matrix
 from cashcast.sources import sinks, tables
 
 PAST_ONLY_MODEL = "past_only_forest"
@@ -32,6 +32,7 @@ def model_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def _positional_frames(spark: SparkSession, source_dir: str):
+    require_daily_rows(spark, source_dir)
     fm = splits.positional_split(same_day_feature_matrix(spark, source_dir))
     cols = SAME_DAY_PREDICTORS + [SAME_DAY_LABEL, "split"]
     fm = forest.materialize(fm.select(*cols))
@@ -74,6 +75,7 @@ def forest_feature_importance(spark: SparkSession, source_dir: str, settings: Fo
 def export_forest_model(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Refit the same-day forest on all complete rows, save it (overwriting)
     and return the predictor order read back from the saved model."""
+    require_daily_rows(spark, source_dir)
     fm = same_day_feature_matrix(spark, source_dir).select(*SAME_DAY_PREDICTORS, SAME_DAY_LABEL)
     usable = forest.materialize(forest.complete_rows(fm, SAME_DAY_PREDICTORS, SAME_DAY_LABEL))
     model = forest.fit_forest(usable, SAME_DAY_PREDICTORS, SAME_DAY_LABEL, settings)
@@ -88,6 +90,7 @@ def export_forest_model(spark: SparkSession, source_dir: str, settings: ForestSe
 
 def _past_only_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Past-only rows with a label, with the date split of the baseline errors."""
+    require_daily_rows(spark, source_dir)
     past = past_only_feature_matrix(spark, source_dir)
     split = splits.chronological_split(past, "date")
     return forest.materialize(split.where(F.col(PAST_ONLY_LABEL).isNotNull()))
@@ -244,6 +247,7 @@ def tune_forest_grid(spark: SparkSession, source_dir: str, parallelism: int = 4)
     the least validation RMSE is chosen (ties: fewer trees, then smaller
     depth, then smaller min_split).
     """
+    require_daily_rows(spark, source_dir)
     fm = same_day_feature_matrix(spark, source_dir)
     outer = splits.chronological_split(fm, "transaction_date").where(F.col("split") == "train")
     rows = forest.complete_rows(outer.select("transaction_date", *SAME_DAY_PREDICTORS, SAME_DAY_LABEL), SAME_DAY_PREDICTORS, SAME_DAY_LABEL)

@@ -7,6 +7,17 @@ from cashcast.operators import batches, cleaning, daily, features
 from cashcast.sources import sinks, tables
 
 
+def require_daily_rows(spark: SparkSession, source_dir: str) -> None:
+    """Stop a training or profiling job when the daily table would be empty.
+
+    Every transaction row yields a daily row, so probing one raw row (a
+    limit-1 scan) decides it without building the daily table.
+    """
+    from cashcast.operators import audit
+
+    audit.require_rows(tables.transactions(spark, source_dir), "the daily table (no transaction rows)")
+
+
 def daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lazy daily table (ten columns, true totals) over the raw tables."""
     return daily.daily_features(

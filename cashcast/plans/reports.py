@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.operators import approx, audit, batches, cleaning, features, positions, profile, splits
-from cashcast.plans.panel import daily_table, machine_panel, past_only_feature_matrix, same_day_feature_matrix
+from cashcast.plans.panel import (
+    daily_table,
+    machine_panel,
+    past_only_feature_matrix,
+    require_daily_rows,
+    same_day_feature_matrix,
+)
 from cashcast.sources import sinks, tables
 
 
@@ -75,10 +81,12 @@ def daily_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def liquidity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    require_daily_rows(spark, source_dir)
     return profile.machine_liquidity_profile(daily_table(spark, source_dir))
 
 
 def network_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    require_daily_rows(spark, source_dir)
     return profile.network_daily_trend(same_day_feature_matrix(spark, source_dir))
 
 
@@ -148,6 +156,7 @@ def spike_days(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     from cashcast.operators import correlation
 
+    require_daily_rows(spark, source_dir)
     return correlation.correlation_matrix(same_day_feature_matrix(spark, source_dir), correlation.CORRELATION_COLUMNS)
 
 

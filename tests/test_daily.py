@@ -132,3 +132,28 @@ def test_null_date_and_id_are_their_own_groups(spark):
     assert rows[(None, "7")].total_cash_out == 10.0
     assert rows[(d("2024-01-01"), None)].total_transactions is None
     assert rows[(d("2024-01-01"), None)].location_type == "Unknown"
+
+
+def test_empty_inputs_are_reported_and_stop_training(spark, workdir):
+    import pytest
+
+    from cashcast.plans import forecasting, reports
+    from helpers import LINES_SCHEMA, POS_SCHEMA, write_tables
+
+    folder = write_tables(
+        spark,
+        workdir,
+        {
+            "atm_transactions": spark.createDataFrame([], TX_SCHEMA),
+            "atm_master": spark.createDataFrame([], MASTER_SCHEMA),
+            "corporate_risk": spark.createDataFrame([], RISK_SCHEMA),
+            "cash_positions": spark.createDataFrame([], POS_SCHEMA),
+            "landing_lines": spark.createDataFrame([], LINES_SCHEMA),
+        },
+    )
+    counts = {r.table_name: (r.row_count, r.is_empty) for r in reports.table_row_counts(spark, folder).collect()}
+    assert counts["daily_features"] == (0, True) and counts["atm_master"] == (0, True)
+    with pytest.raises(ValueError):
+        forecasting.train_evaluate_forest(spark, folder)
+    with pytest.raises(ValueError):
+        reports.feature_correlations(spark, folder)
