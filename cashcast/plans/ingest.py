@@ -52,10 +52,12 @@ def load_routed_tables(lines: DataFrame, out_root: str) -> DataFrame:
     """
     import os
 
-    routes = sinks.write_table(landing.route_files(lines), os.path.join(out_root, "landing_routes"))
-    targets = [r["target_table"] for r in routes.where(F.col("target_table").isNotNull()).select("target_table").distinct().collect()]
+    routed = landing.route_files(lines)
+    # At most one row per raw table reaches the driver.
+    targets = [r["target_table"] for r in routed.where(F.col("target_table").isNotNull()).select("target_table").distinct().collect()]
     if not targets:
         raise ValueError("no landing file routes to a raw table")
+    routes = sinks.write_table(routed, os.path.join(out_root, "landing_routes"))
     parsed = landing.parsed_lines(lines, routes).where(F.col("loaded"))
     parsed = sinks.write_table(parsed, os.path.join(out_root, "landing_parsed"))
     quarantine = parsed.where(F.col("reason").isNotNull()).groupBy("target_table").agg(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cashcast.plans import ingest
-from cashcast.sources import landing
+from cashcast.sources import landing, sinks
 from helpers import LINES_SCHEMA, write_tables
 
 
@@ -152,6 +152,8 @@ def test_full_load_fails_without_routed_files(spark, workdir):
     with pytest.raises(ValueError):
         ingest.load_landing_tables(spark, folder)
     assert not os.path.exists(os.path.join(folder, "loaded"))
+    written = sinks.job_dir(spark, folder)
+    assert not os.path.exists(written) or os.listdir(written) == []
 
 
 def test_read_landing_folder(spark, workdir):
