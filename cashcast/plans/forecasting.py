@@ -40,12 +40,29 @@ def _positional_frames(spark: SparkSession, source_dir: str):
     return fm, usable
 
 
+def _positional_forest(spark: SparkSession, source_dir: str, usable: DataFrame, settings: ForestSettings) -> PipelineModel:
+    """The same-day forest fitted on the positional train rows.
+
+    The fit is saved under a fingerprint of the input tables and the
+    settings, so the evaluation and the importance report share one fit
+    while the inputs are unchanged.
+    """
+    names = ["atm_transactions", "atm_master", "corporate_risk"]
+    key = sinks.input_fingerprint(spark, [tables.table_path(source_dir, n) for n in names])
+    shape = f"{settings.num_trees}-{settings.max_depth}-{settings.min_split}-{settings.seed}-{settings.max_bins}"
+    path = model_path(spark, source_dir, f"same_day_positional-{key}-{shape}")
+    if sinks.table_exists(spark, path):
+        return forest.load_model(path)
+    model = forest.fit_forest(usable.where(F.col("split") == "train"), SAME_DAY_PREDICTORS, SAME_DAY_LABEL, settings)
+    forest.save_model(model, path)
+    return model
+
+
 def train_evaluate_forest(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Fit on the positional train rows, score the test rows: MAE and RMSE."""
     fm, usable = _positional_frames(spark, source_dir)
-    train = usable.where(F.col("split") == "train")
     test = usable.where(F.col("split") == "test")
-    model = forest.fit_forest(train, SAME_DAY_PREDICTORS, SAME_DAY_LABEL, settings)
+    model = _positional_forest(spark, source_dir, usable, settings)
     errs = forest.error_metrics(model.transform(test), SAME_DAY_LABEL)
     counts = fm.agg(
         F.count("*").alias("all_rows"),
@@ -68,7 +85,7 @@ def train_evaluate_forest(spark: SparkSession, source_dir: str, settings: Forest
 def forest_feature_importance(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Rank the same-day forest's predictors by impurity importance."""
     _, usable = _positional_frames(spark, source_dir)
-    model = forest.fit_forest(usable.where(F.col("split") == "train"), SAME_DAY_PREDICTORS, SAME_DAY_LABEL, settings)
+    model = _positional_forest(spark, source_dir, usable, settings)
     return forest.feature_importances(model, spark)
 
 
