@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cashcast.functions import day_of_week, is_weekend
 from cashcast.models import forest
 from cashcast.models.forest import ForestSettings
-from cashcast.operators import cleaning, features, policy, positions, splits
+from cashcast.operators import cleaning, policy, positions, splits
 from cashcast.operators.features import PAST_ONLY_LABEL, PAST_ONLY_PREDICTORS, SAME_DAY_LABEL, SAME_DAY_PREDICTORS
 from cashcast.plans.panel import machine_panel, past_only_feature_matrix, require_daily_rows, same_day_feature_matrix
 from cashcast.sources import sinks, tables
