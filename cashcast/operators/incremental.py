@@ -66,9 +66,13 @@ def merge_loads(batch_path: str, loads: DataFrame) -> BatchMerge:
             "month"
         ).parquet(batch_path)
         return BatchMerge(incoming.limit(0), incoming, load_days)
-    like = _with_month(incoming)
-    stored = sinks.read_stored(spark, batch_path, like)
-    prior = _materialize(stored.join(incoming.select("batch_id"), "batch_id", "left_semi").select(*BATCH_COLUMNS))
+    stored = _stored_batches(spark, batch_path)
+    ids = incoming.select("batch_id")
+    # Locate earlier versions from two columns only, then read whole rows from
+    # just the months that hold them: a load of new batches reads no history.
+    hits = stored.select("batch_id", "month").join(ids, "batch_id", "left_semi")
+    prior = stored.where(sinks.partition_filter(hits, "month")).join(ids, "batch_id", "left_semi")
+    prior = _materialize(prior.select(*BATCH_COLUMNS))
     winners = current_batches(prior.unionByName(incoming))
     added = _materialize(winners.join(prior.select("batch_id", "loaded_at"), ["batch_id", "loaded_at"], "left_anti"))
     replaced = prior.join(added.select("batch_id"), "batch_id", "left_semi")
@@ -83,8 +87,7 @@ def refresh_panel(panel_path: str, batch_path: str, touched_days: DataFrame) ->
     has no row and disappears from the panel)."""
     spark = touched_days.sparkSession
     stored = _stored_batches(spark, batch_path)
-    months = touched_days.select("month").distinct()
-    cand = stored.join(months, "month", "left_semi").withColumn("atm_number", machine_number("atm_id"))
+    cand = stored.where(sinks.partition_filter(touched_days, "month")).withColumn("atm_number", machine_number("atm_id"))
     cand = cand.join(touched_days.select("atm_number", "date"), ["atm_number", "date"], "left_semi")
     rows = _materialize(_with_month(daily_cash_from_batches(cand)).select(*PANEL_COLUMNS, "month"))
     sinks.replace_keys(panel_path, touched_days, rows, ["atm_number", "date"], "month")

@@ -121,8 +121,8 @@ def replace_keys(
         return
     existing = read_stored(spark, path, rows)
     parts = touched.select(F.col(partition_by).alias("__part")).distinct()
-    # Null is a partition value of its own (rows without a date), so match null-safely.
-    in_parts = existing.join(parts, existing[partition_by].eqNullSafe(parts["__part"]), "left_semi")
+    # Null is a partition value of its own (rows without a date); the filter keeps it.
+    in_parts = existing.where(partition_filter(touched, partition_by))
     kept = in_parts.join(touched.select(*keys).distinct(), keys, "left_anti")
     staging = path.rstrip("/") + "._staging_" + uuid.uuid4().hex
     kept.unionByName(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(staging)
@@ -162,3 +162,18 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         size = fs.getContentSummary(p).getLength()
         parts.append(f"{path}:{size}:{status.getModificationTime()}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def partition_filter(values: DataFrame, partition_by: str) -> F.Column:
+    """A static filter on the partition values present in ``values``.
+
+    The distinct values (months, buckets -- a short list) are collected so
+    the scan prunes partitions when the plan is built, instead of reading
+    every partition and filtering after a join.
+    """
+    found = [r[0] for r in values.select(partition_by).distinct().collect()]
+    present = [v for v in found if v is not None]
+    cond = F.col(partition_by).isin(present) if present else F.lit(False)
+    if len(present) < len(found):
+        cond = cond | F.col(partition_by).isNull()
+    return cond
