@@ -102,3 +102,33 @@ def screen_collinear(df: DataFrame, candidates: list[str], label: str, threshold
     )
     out = label_r.join(best, "feature", "left")
     return out.select("feature", "label_r", F.col("dropped_for").isNull().alias("kept"), "dropped_for")
+
+
+def _collinearity_sql(candidates: list[str], label: str, threshold: float = COLLINEAR_THRESHOLD) -> str:
+    return f"""
+WITH cm AS ({_correlation_sql([label] + candidates)}),
+lr AS (SELECT feature_b AS feature, coalesce(abs(r), 0.0) AS label_r FROM cm
+       WHERE feature_a = '{label}' AND feature_b <> '{label}'),
+strong AS (
+  SELECT c.feature_a, c.feature_b, b.label_r AS partner_r FROM cm c
+  JOIN lr a ON a.feature = c.feature_a JOIN lr b ON b.feature = c.feature_b
+  WHERE c.feature_a <> c.feature_b AND abs(c.r) > {threshold}
+    AND (b.label_r > a.label_r OR (b.label_r = a.label_r AND c.feature_b < c.feature_a))
+),
+best AS (
+  SELECT feature_a, feature_b FROM (
+    SELECT *, row_number() OVER (PARTITION BY feature_a ORDER BY partner_r DESC, feature_b) AS rn FROM strong
+  ) WHERE rn = 1
+)
+SELECT lr.feature, lr.label_r, best.feature_b IS NULL AS kept, best.feature_b AS dropped_for
+FROM lr LEFT JOIN best ON best.feature_a = lr.feature
+"""
+
+
+def _same_day_screen_sql() -> str:
+    from cashcast.operators.features import SAME_DAY_LABEL, SAME_DAY_PREDICTORS
+
+    return _collinearity_sql(SAME_DAY_PREDICTORS, SAME_DAY_LABEL)
+
+
+COLLINEARITY_SCREEN_SQL = _same_day_screen_sql()
