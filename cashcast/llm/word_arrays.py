@@ -18,8 +18,11 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Separators that leave runs of letters: every ASCII byte but A-Z and a-z.
+NOT_LETTER = np.ones(256, bool)
+NOT_LETTER[65:91] = NOT_LETTER[97:123] = NOT_LETTER[128:] = False
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-_BYTE_CODE = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+_BYTE_CODE = mix(LOWER.astype(np.uint64) + np.uint64(1))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -64,11 +67,14 @@ def text_blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[in
         row = end
 
 
-def hash_words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first byte, end byte and 64-bit hash of each word of a block."""
+def hash_words(offsets: np.ndarray, data: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first byte, end byte and 64-bit hash of each word of a block.
+
+    ``between`` marks the bytes that separate words.
+    """
     n = len(data)
     inside = np.zeros(n + 2, bool)
-    np.logical_not(_SPACE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     cut = offsets[(offsets > 0) & (offsets < n)]
     first = inside[1:-1] & ~inside[:-2]
     first[cut] = inside[cut + 1]
