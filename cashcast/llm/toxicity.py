@@ -8,7 +8,6 @@ neutral mention of a group does not count against a text.
 
 import re
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -151,9 +150,13 @@ def fit_toxicity(
     places[chosen] = np.arange(len(chosen))
 
     sample = labelled.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_fit_rows)
+
+    def chosen_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _chosen_features(batches, places, identity_terms)
+
     rows = (
         labelled.join(sample.select("doc_id").distinct(), "doc_id", "left_semi")
-        .mapInArrow(partial(_chosen_features, places=places, terms=identity_terms), "toxic int, own array<int>, swapped array<int>")
+        .mapInArrow(chosen_features, "toxic int, own array<int>, swapped array<int>")
         .toArrow()
     )
     own, swapped = (rows.column(c).combine_chunks() for c in ("own", "swapped"))
