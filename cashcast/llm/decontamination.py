@@ -10,6 +10,7 @@ are candidates, and each candidate is confirmed by its exact edit distance.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +129,28 @@ class _Index:
             yield row, number, begin, end, edits
 
 
+def _passes(benchmark: DataFrame, max_edits: float) -> Iterator[_Index]:
+    """Indexes of at most about ``ITEMS_PER_PASS`` items each, which together hold all of them."""
+    items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(
+        F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")
+    ).distinct()
+    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    for turn in range(passes):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn)
+        yield _Index(sorted(map(tuple, chosen.collect())), max_edits)
+
+
+def _found(index: _Index, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+    """Row, item id, first and end character, and edits of the matches in ``texts``."""
+    for row, offsets, data in text_blocks(texts):
+        rows, starts, ends, words = hash_words(offsets, data, _BETWEEN)
+        bounds = np.searchsorted(rows, np.arange(len(offsets)))
+        for own, number, begin, end, edits in index.matches(words, bounds):
+            a, b, c = offsets[own], starts[begin], ends[end - 1]
+            before, inside = (int(np.count_nonzero(data[x:y] & 0xC0 != 0x80)) for x, y in ((a, b), (b, c)))
+            yield row + own, index.ids[number], before, before + inside, edits
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2) -> DataFrame:
     """Find items of ``benchmark(item_id, text)`` in ``docs(doc_id, text)``.
 
@@ -140,33 +163,35 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_edits: float =
 
     The documents are read once for every ``ITEMS_PER_PASS`` items.
     """
-    items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
-    schema = "doc_id long, item_id long, start int, end int, edits int"
-    out = None
-    for turn in range(passes):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn)
-        index = _Index(sorted(map(tuple, chosen.collect())), max_edits)
+    types = {"doc_id": pa.int64(), "item_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "edits": pa.int32()}
 
-        def run(batches: Iterator[pa.RecordBatch], index: _Index = index) -> Iterator[pa.RecordBatch]:
+    def search(index: _Index) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column("doc_id")
-                found = []
-                for row, offsets, data in text_blocks(batch.column("text")):
-                    rows, starts, ends, words = hash_words(offsets, data, _BETWEEN)
-                    bounds = np.searchsorted(rows, np.arange(len(offsets)))
-                    for own, number, begin, end, edits in index.matches(words, bounds):
-                        a, b, c = offsets[own], starts[begin], ends[end - 1]
-                        before, inside = (int(np.count_nonzero(data[x:y] & 0xC0 != 0x80)) for x, y in ((a, b), (b, c)))
-                        found.append((ids[row + own].as_py(), index.ids[number], before, before + inside, edits))
-                columns = list(zip(*found)) if found else [[]] * 5
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "item_id", "start", "end", "edits"])
-
-        part = docs.mapInArrow(run, schema)
-        out = part if out is None else out.union(part)
-    return out
+                rows = [(ids[row].as_py(), *match) for row, *match in _found(index, batch.column("text"))]
+                columns = zip(*rows) if rows else [[]] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
+
+        return docs.mapInArrow(run, "doc_id long, item_id long, start int, end int, edits int")
+
+    return reduce(DataFrame.union, map(search, _passes(benchmark, max_edits)))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2) -> DataFrame:
+    """The rows of ``docs`` that hold no item of ``benchmark``, with all their columns."""
+
+    def drop(docs: DataFrame, index: _Index) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = np.ones(batch.num_rows, bool)
+                keep[[row for row, *_ in _found(index, batch.column("text"))]] = False
+                yield batch.filter(pa.array(keep))
+
+        return docs.mapInArrow(run, docs.schema)
+
+    return reduce(drop, _passes(benchmark, max_edits), docs)
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -108,6 +108,17 @@ class ToxicityModel:
                 score = logistic.scores(self.weights, keys[known] // BUCKETS, place[known], n)
                 yield pa.RecordBatch.from_arrays([ids.slice(row, n), pa.array(score)], ["doc_id", "score"])
 
+    def keep(self, docs: DataFrame, below: float) -> DataFrame:
+        """The rows of ``docs`` that score less than ``below``, with all their columns."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                scored = self._run(iter([batch.select(["doc_id", "text"])]))
+                scores = [b.column("score").to_numpy() for b in scored]
+                yield batch.filter(pa.array(np.concatenate([*scores, np.zeros(0)]) < below))
+
+        return docs.mapInArrow(run, docs.schema)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One ``(doc_id, score)`` per row of ``docs``; a null or empty text gets the score of no evidence."""
         columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -180,8 +191,8 @@ def fit_toxicity(
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Texts with their label, without the held-out quarter; repeated labels of an id count once, the highest."""
-    labels = labels.where(F.col(label).isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max(label).alias(label))
+    """Texts with their label; repeated labels of an id count once, the highest."""
+    labels = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
     return docs.select("doc_id", "text").join(labels, "doc_id")
 
 
@@ -191,7 +202,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     ``held_out`` marks the quarter of documents whose labels are never learned.
     """
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out())
     model = fit_toxicity(labelled_documents(docs, labels, "toxic"))
     return model.score(docs).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
