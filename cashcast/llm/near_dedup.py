@@ -19,16 +19,17 @@ from cashcast.llm.components import connected_components
 from cashcast.llm.word_arrays import SET_BITS, mix, shingle_keys, text_blocks
 from cashcast.llm.workspace import Workspace
 
-TOKENS = 64  # minwise tokens kept of each document
+TOKENS = 64  # minwise tokens of each document that nodes choose from
+SKETCH = 256  # bytes, one per minwise token, by which similarity is estimated
 TREES = 4
 BRANCHES = 2  # a pair of similarity 0.8 shares a path at any depth with probability 0.94 per tree
-MAX_DEPTH = 16
+MAX_DEPTH = 8
 SMALL = 256  # a node is compared when at most so many documents lie outside its main component
 BLOCK = 1024  # documents of a node compared in one task
-SKETCH_MARGIN = 0.2  # four standard deviations of the similarity estimated from the tokens
+SKETCH_MARGIN = 0.1  # four standard deviations of the estimate at a similarity of 0.8
 
-_FACTORS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
-_SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, tokens array<int>"
+_FACTORS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
+_SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, tokens array<int>, sketch binary"
 
 
 def _signatures(words: int):
@@ -40,14 +41,16 @@ def _signatures(words: int):
                 keys = shingle_keys(offsets, data, words)
                 sizes = np.bincount((keys >> np.uint64(SET_BITS)).astype(np.int64), minlength=n)
                 full = np.flatnonzero(sizes)
-                tokens = np.zeros((n, TOKENS), np.int32)
+                tokens, sketch = np.zeros((n, TOKENS), np.int32), np.zeros((n, SKETCH), np.uint8)
                 sums = np.zeros((2, n), np.uint64)
                 if len(full):
                     at = (np.cumsum(sizes) - sizes)[full]
                     keys = mix(keys & np.uint64((1 << SET_BITS) - 1))
                     for i, factor in enumerate(_FACTORS):
                         least = np.minimum.reduceat(keys * factor, at)
-                        tokens[full, i] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                        sketch[full, i] = (least >> np.uint64(20)).astype(np.uint8)
+                        if i < TOKENS:
+                            tokens[full, i] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
                     sums[0, full] = np.add.reduceat(keys, at)
                     sums[1, full] = np.add.reduceat(mix(keys), at)
                 yield pa.RecordBatch.from_arrays(
@@ -57,8 +60,9 @@ def _signatures(words: int):
                         pa.array(sums[0].view(np.int64)),
                         pa.array(sums[1].view(np.int64)),
                         pa.ListArray.from_arrays(np.arange(0, n * TOKENS + 1, TOKENS, dtype=np.int32), tokens.ravel()),
+                        pa.array(list(map(bytes, sketch)), pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "tokens"],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "tokens", "sketch"],
                 )
 
     return run
@@ -82,23 +86,29 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
 
 
 def _similar_pairs(threshold: float):
-    """Compare the probes of each group with all its rows; rows come sorted by group, probes first."""
-    floor = max(0.0, threshold - SKETCH_MARGIN) * TOKENS
+    """Compare the probes of each cell with all its rows; rows come sorted by cell, probes first.
+
+    Yields likely pairs, and the documents of each cell that have a partner in
+    it (``b`` is null), which are never more than the rows of the cell.
+    """
+    floor = max(0.0, threshold - SKETCH_MARGIN) * SKETCH
+    names = ["cell", "a", "b", "agree"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "cell"):
             cell, probe, doc, part, size = (
                 table.column(c).to_numpy() for c in ("cell", "probe", "doc_id", "component", "n_shingles")
             )
-            tokens = table.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
             opens = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
             group = np.repeat(np.arange(len(opens)), np.diff(np.append(opens, len(cell))))
             probes = np.add.reduceat(probe.astype(np.int64), opens)[group]
             row = 0
+            met = np.zeros(len(cell), bool)
             done = np.cumsum(probes)
             while row < len(cell):
                 base = done[row - 1] if row else 0
-                stop = max(row + 1, int(np.searchsorted(done, base + 200_000, "right")))
+                stop = max(row + 1, int(np.searchsorted(done, base + 50_000, "right")))
                 n = probes[row:stop]
                 right = np.repeat(np.arange(row, stop), n)
                 left = np.arange(len(right)) - np.repeat(np.cumsum(n) - n, n) + opens[group[right]]
@@ -106,18 +116,22 @@ def _similar_pairs(threshold: float):
                 ok = (part[left] != part[right]) & ((doc[left] < doc[right]) | ~probe[right])
                 ok &= np.minimum(size[left], size[right]) >= threshold * np.maximum(size[left], size[right])
                 left, right = left[ok], right[ok]
-                agree = (tokens[left] == tokens[right]).sum(1, dtype=np.int32)
+                agree = (sketch[left] == sketch[right]).sum(1, dtype=np.int32)
                 ok = agree >= floor
                 left, right, agree = left[ok], right[ok], agree[ok]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.maximum(doc[left], doc[right])),
-                        pa.array(np.minimum(doc[left], doc[right])),
-                        pa.array(agree),
-                    ],
-                    ["a", "b", "agree"],
-                )
+                met[left] = met[right] = True
+                # Of one document's partners in a component, the likeliest one stands for all.
+                best = np.lexsort((-agree, part[right], left))
+                same = (left[best][1:] == left[best][:-1]) & (part[right[best]][1:] == part[right[best]][:-1])
+                best = best[np.concatenate((np.ones(min(1, len(best)), bool), ~same))]
+                left, right, agree = left[best], right[best], agree[best]
+                a, b = np.maximum(doc[left], doc[right]), np.minimum(doc[left], doc[right])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (cell[left], a, b, agree)], names)
                 row = stop
+            met = np.flatnonzero(met)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(cell[met]), pa.array(doc[met]), pa.nulls(len(met), pa.int64()), pa.array(np.zeros(len(met), np.int32))], names
+            )
 
     return run
 
@@ -143,6 +157,54 @@ def _confirmed(words: int, percent: int):
     return run
 
 
+def _links_in_cells(words: int, percent: int):
+    """Confirmed links between the components of each cell, one for each document and component."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, "cell"):
+            cells = table.column("cell").to_numpy()
+            bounds = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1], [True])))
+            links = []
+            for start, end in zip(bounds, bounds[1:]):
+                part = table.slice(start, end - start)
+                doc, component = part.column("doc_id").to_numpy(), part.column("component").to_numpy()
+                _, offsets, data = next(text_blocks(part.column("text"), 1 << 62))
+                keys = shingle_keys(offsets, data, words)
+                row = (keys >> np.uint64(SET_BITS)).astype(np.int64)
+                keys &= np.uint64((1 << SET_BITS) - 1)
+                size = np.bincount(row, minlength=len(doc))
+                names, own, members = np.unique(component, return_inverse=True, return_counts=True)
+                outside = own != members.argmax()
+                mine = outside[row]
+                order = np.argsort(keys[mine], kind="stable")
+                known, owner = keys[mine][order], row[mine][order]
+                low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, "right")
+                ends = np.searchsorted(row, np.arange(len(doc) + 1))
+                linked = set()
+                for i in range(len(doc)):
+                    a, b = low[ends[i] : ends[i + 1]], high[ends[i] : ends[i + 1]]
+                    n = b - a
+                    shared = np.bincount(owner[np.arange(n.sum()) + np.repeat(a - (np.cumsum(n) - n), n)], minlength=len(doc))
+                    similar = (shared > 0) & (own != own[i]) & (100 * shared >= percent * (size + size[i] - shared))
+                    for j in np.flatnonzero(similar).tolist():
+                        if (j, own[i]) not in linked:
+                            linked.add((j, own[i]))
+                            links.append((int(doc[i]), int(doc[j])))
+            columns = zip(*links) if links else [[]] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
+    return run
+
+
+def _links_of_rest(cells: DataFrame, components: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """All links that are left between the documents of each cell."""
+    named = components.select(F.col("id").alias("doc_id"), "component")
+    cells = cells.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = cells.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    cells = cells.join(mixed.select("cell"), "cell").join(texts, "doc_id").select("cell", "doc_id", "component", "text")
+    return cells.repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(_links_in_cells(words, percent), "a long, b long")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs(a, b)`` whose documents are similar, by their full texts."""
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -178,14 +240,14 @@ def _cells(live: DataFrame, sets: DataFrame) -> DataFrame:
     return (
         targets.unionByName(probes)
         .select(F.xxhash64("node", "t", "p").alias("cell"), "probe", "doc_id", "component")
-        .join(sets.select("doc_id", "n_shingles", "tokens"), "doc_id")
+        .join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
         .repartition("cell")
         .sortWithinPartitions("cell", F.desc("probe"))
     )
 
 
 def _walk(sets: DataFrame, components: DataFrame, scout: bool, seed: int, threshold: float, work: Workspace) -> DataFrame:
-    """Candidate pairs between different components, from all trees at once.
+    """Candidate pairs between different components, and the cells they met in, from all trees at once.
 
     A scouting walk takes one branch at each node and compares large nodes
     only with one member of theirs; it ties most of a large group together
@@ -199,7 +261,7 @@ def _walk(sets: DataFrame, components: DataFrame, scout: bool, seed: int, thresh
     found = []
     for depth in range(1, (3 if scout else MAX_DEPTH) + 1):
         live = work.save(_branch(live, 1 if scout else BRANCHES), "live")
-        parts = live.groupBy("node", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id")).alias("first"))
+        parts = live.groupBy("node", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "node"), "doc_id")).alias("first"))
         nodes = parts.groupBy("node").agg(
             F.sum("n").alias("members"),
             F.max(F.struct("n", "component")).alias("main"),
@@ -220,12 +282,11 @@ def _walk(sets: DataFrame, components: DataFrame, scout: bool, seed: int, thresh
             probe, n_probes = F.col("component") != F.col("main"), F.col("outside")
             ready, further = rows.where(done), rows.where(~done)
         cells = _cells(ready.withColumns({"probe": probe, "n_probes": n_probes}), sets)
-        pairs = cells.mapInArrow(_similar_pairs(threshold), "a long, b long, agree int")
-        found.append(work.save(pairs.groupBy("a", "b").agg(F.max("agree").alias("agree")), f"pairs-{seed}-{depth}"))
+        found.append(work.save(cells.mapInArrow(_similar_pairs(threshold), "cell long, a long, b long, agree int"), f"pairs-{seed}-{depth}"))
         if further.isEmpty():
             break
         live = further.select("doc_id", "component", "node").join(sets.select("doc_id", "tokens"), "doc_id")
-    return reduce(DataFrame.union, found).groupBy("a", "b").agg(F.max("agree").alias("agree"))
+    return reduce(DataFrame.union, found)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -250,27 +311,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     firsts = signatures.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     sets = work.save(
         signatures.join(firsts.select("first"), signatures["doc_id"] == F.col("first"), "left_semi")
-        .select("doc_id", "n_shingles", "tokens"), "sets",
+        .select("doc_id", "n_shingles", "tokens", "sketch"), "sets",
     )
     threshold = percent / 100
     links = work.save(spark.createDataFrame([], "a long, b long"), "links")
     components = connected_components(links, work)
     for step, scout in enumerate((True, False)):
-        pairs = work.save(_walk(sets, components, scout, step, threshold, work), "candidates")
-        if scout:
-            # One partner for each document ties a group together; the full walk finds what that leaves.
-            chosen = [pairs.groupBy("a").agg(F.max_by("b", F.struct("agree", -F.col("b"))).alias("b"))]
-        else:
-            chosen = [None, None]
-        for turn, best in enumerate(chosen):
-            if best is None:
-                open_pairs = _open(pairs, components)
-                # First the likeliest pair of each two components, then all that are still apart.
-                best = open_pairs if turn else open_pairs.groupBy("part_a", "part_b").agg(
-                    F.max_by(F.struct("a", "b"), F.struct("agree", "a", "b")).alias("p")
-                ).select("p.a", "p.b")
-            links = work.save(links.union(_links(best, texts, shingle_words, percent)), "links")
+        met = _walk(sets, components, scout, step, threshold, work)
+        pairs = work.save(met.where("b IS NOT NULL").groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
+        # Few pairs tie most of a group together; only what is still apart needs more of them.
+        for choose in (_best_partners, _best_between) if scout else (_best_between,):
+            links = work.save(links.union(_links(choose(_open(pairs, components)), texts, shingle_words, percent)), "links")
             components = connected_components(links, work)
+    rest = met.where("b IS NULL").select("cell", F.col("a").alias("doc_id")).distinct()
+    links = work.save(links.union(_links_of_rest(rest, components, texts, shingle_words, percent)), "links")
+    components = connected_components(links, work)
     members = signatures.join(firsts, same, "left").join(
         components.withColumnRenamed("id", "first"), "first", "left"
     )
@@ -280,6 +335,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return work.finish(result)
 
 
+def _best_partners(pairs: DataFrame) -> DataFrame:
+    """For each document, its likeliest pair."""
+    ends = pairs.select("a", "b", "agree", F.explode(F.array("a", "b")).alias("doc_id"))
+    best = ends.groupBy("doc_id").agg(F.max(F.struct("agree", "a", "b")).alias("p"))
+    return best.select("p.a", "p.b").distinct()
+
+
+def _best_between(pairs: DataFrame) -> DataFrame:
+    """For each two components, the likeliest pair between them."""
+    return pairs.groupBy("part_a", "part_b").agg(F.max(F.struct("agree", "a", "b")).alias("p")).select("p.a", "p.b")
+
+
 def _open(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs whose ends lie in different components, with those components."""
     for end in ("a", "b"):
