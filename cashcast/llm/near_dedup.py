@@ -315,7 +315,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     threshold = percent / 100
     links = work.save(spark.createDataFrame([], "a long, b long"), "links")
-    components = connected_components(links, work)
+    components = spark.createDataFrame([], "id long, component long")
     for step, scout in enumerate((True, False)):
         met = _walk(sets, components, scout, step, threshold, work)
         pairs = work.save(met.where("b IS NOT NULL").groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")

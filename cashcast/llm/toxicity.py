@@ -168,8 +168,20 @@ def fit_toxicity(
     rows = (
         labelled.join(sample.select("doc_id").distinct(), "doc_id", "left_semi")
         .mapInArrow(chosen_features, "toxic int, own array<int>, swapped array<int>")
-        .toArrow()
     )
+    n = len(chosen)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = _fit_weights(pa.Table.from_batches(list(batches)), n, scale[chosen], swap_penalty)
+        yield pa.RecordBatch.from_arrays([pa.array(weights)], ["weight"])
+
+    # The sample is bounded, so one task can fit it.
+    weights = rows.repartition(1).mapInArrow(fit, "weight double").toArrow().column("weight").to_numpy()
+    return ToxicityModel(places, weights)
+
+
+def _fit_weights(rows: pa.Table, n: int, scale: np.ndarray, swap_penalty: float) -> np.ndarray:
+    """Fit ``n`` feature weights and a constant on rows of ``toxic``, ``own`` and ``swapped`` features."""
     own, swapped = (rows.column(c).combine_chunks() for c in ("own", "swapped"))
 
     def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,16 +190,14 @@ def fit_toxicity(
 
     row, feature = flat(own)
     other, other_feature = flat(swapped)
-    n = len(chosen)
     both = np.union1d(row * n + feature, other * n + other_feature)
     sign = np.isin(both, row * n + feature).astype(float) - np.isin(both, other * n + other_feature)
     moved = both[sign != 0]
     pair = np.unique(moved // n, return_inverse=True)[1] if len(moved) else np.zeros(0, np.int64)
-    weights = logistic.fit(
+    return logistic.fit(
         row, feature, rows.column("toxic").to_numpy().astype(float), n,
-        pairs=(pair, moved % n, sign[sign != 0]), pair_penalty=swap_penalty, scale=scale[chosen],
+        pairs=(pair, moved % n, sign[sign != 0]), pair_penalty=swap_penalty, scale=scale,
     )
-    return ToxicityModel(places, weights)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
