@@ -8,7 +8,7 @@ panel.  Each step reads and rewrites only the months that hold touched
 rows, so the cost of a load follows the load, not the history.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +37,13 @@ class BatchMerge:
     replaced: DataFrame
     added: DataFrame
     load_days: DataFrame
+    noted_days: DataFrame | None = None
 
     def touched_days(self) -> DataFrame:
         """Machine-days (atm_number, date, month) of every loaded row and of
         every version a load replaced."""
+        if self.noted_days is not None:
+            return self.noted_days
         both = self.replaced.select("atm_id", "date").unionByName(self.load_days)
         keyed = both.select(machine_number("atm_id").alias("atm_number"), "date").where(
             F.col("atm_number").isNotNull() & F.col("date").isNotNull()
@@ -51,21 +54,36 @@ class BatchMerge:
         return self.touched_days().select("atm_number").distinct()
 
 
-def merge_loads(batch_path: str, loads: DataFrame) -> BatchMerge:
+def _noted(merge: BatchMerge, path: str | None) -> BatchMerge:
+    """Store the touched machine-days, or take those an earlier try stored."""
+    if path is None:
+        return merge
+    days = merge.touched_days()
+    if not sinks.table_exists(days.sparkSession, f"{path}/_SUCCESS"):
+        days.write.mode("overwrite").parquet(path)
+    return replace(merge, noted_days=sinks.read_stored(days.sparkSession, path, days))
+
+
+def merge_loads(batch_path: str, loads: DataFrame, note_path: str | None = None) -> BatchMerge:
     """Merge transaction loads into the batch table at ``batch_path``.
 
     A new batch_id is inserted, a later loaded_at replaces the stored row,
     an equal or earlier one changes nothing -- so replaying a load is a
     no-op and loads may be merged in any grouping.
+
+    Once the batch table is written, the versions it replaced are gone.  With
+    ``note_path``, a folder for this load alone, the machine-days to refresh
+    are stored there first, so that a repeat after a stop refreshes them too.
     """
     spark = loads.sparkSession
     incoming = _materialize(current_batches(loads))
     load_days = _materialize(loads.select("atm_id", "date").distinct())
     if not sinks.table_exists(spark, batch_path):
+        merge = _noted(BatchMerge(incoming.limit(0), incoming, load_days), note_path)
         _with_month(incoming).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
             "month"
         ).parquet(batch_path)
-        return BatchMerge(incoming.limit(0), incoming, load_days)
+        return merge
     stored = _stored_batches(spark, batch_path)
     ids = incoming.select("batch_id")
     # Locate earlier versions from two columns only, then read whole rows from
@@ -77,8 +95,9 @@ def merge_loads(batch_path: str, loads: DataFrame) -> BatchMerge:
     added = _materialize(winners.join(prior.select("batch_id", "loaded_at"), ["batch_id", "loaded_at"], "left_anti"))
     replaced = prior.join(added.select("batch_id"), "batch_id", "left_semi")
     touched = _with_month(replaced).select("batch_id", "month").unionByName(_with_month(added).select("batch_id", "month"))
+    merge = _noted(BatchMerge(replaced, added, load_days), note_path)
     sinks.replace_keys(batch_path, touched, _with_month(added), ["batch_id"], "month")
-    return BatchMerge(replaced, added, load_days)
+    return merge
 
 
 def refresh_panel(panel_path: str, batch_path: str, touched_days: DataFrame) -> DataFrame:

@@ -294,17 +294,14 @@ def tune_forest_grid(spark: SparkSession, source_dir: str, parallelism: int = 4)
     return grid.withColumn("chosen", F.row_number().over(w) == 1)
 
 
-# Shares of the rows at which the backtest places its forecast origins, and
-# the number of days each origin scores.
+# Shares of the rows at which the backtest places its forecast origins.
 BACKTEST_SHARES = (0.6, 0.7, 0.8, 0.9)
-BACKTEST_HORIZON_DAYS = 28
 
 
 def rolling_origin_backtest(
     spark: SparkSession,
     source_dir: str,
     shares=BACKTEST_SHARES,
-    horizon_days: int = BACKTEST_HORIZON_DAYS,
     settings: ForestSettings = ForestSettings(),
     parallelism: int = 4,
 ) -> DataFrame:
@@ -312,16 +309,18 @@ def rolling_origin_backtest(
 
     Each origin is the last date whose running row count is within a share
     of all rows (the chronological split rule); the model sees rows up to the
-    origin and scores the next ``horizon_days`` days beside the naive
-    forecast.  One row per origin.
+    origin and scores the days up to the next origin (the last one up to the
+    end of the data) beside the naive forecast.  One row per origin.
     """
     past = forest.materialize(past_only_feature_matrix(spark, source_dir).where(F.col(PAST_ONLY_LABEL).isNotNull()))
     origins = [splits.chronological_cutoff(past, "date", share).first()["cutoff"] for share in shares]
 
-    def job(share, origin):
+    def job(share, origin, until):
         def run():
             train = past.where(F.col("date") <= F.lit(origin))
-            test = past.where((F.col("date") > F.lit(origin)) & (F.col("date") <= F.date_add(F.lit(origin), horizon_days)))
+            test = past.where(F.col("date") > F.lit(origin))
+            if until is not None:
+                test = test.where(F.col("date") <= F.lit(until))
             model = forest.fit_forest(train, PAST_ONLY_PREDICTORS, PAST_ONLY_LABEL, settings)
             err = F.col(PAST_ONLY_LABEL) - F.col("prediction")
             r = model.transform(test).agg(
@@ -334,7 +333,7 @@ def rolling_origin_backtest(
 
         return run
 
-    results = forest.fit_many(spark, [job(s, o) for s, o in zip(shares, origins)], parallelism)
+    results = forest.fit_many(spark, [job(*x) for x in zip(shares, origins, [*origins[1:], None])], parallelism)
     return spark.createDataFrame(
         results,
         "train_share double, origin date, train_rows bigint, scored_rows bigint, mae double, rmse double, "

@@ -131,15 +131,17 @@ def location_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The table is keyed by (atm_number, valid_from) and bucketed by machine;
     every machine in the new build has its periods replaced as a whole (a
-    period that no longer exists is withdrawn), other machines keep theirs,
-    and only buckets holding a rebuilt machine are rewritten.
+    period that no longer exists is withdrawn), and only buckets holding a
+    rebuilt machine are rewritten.  Machines that left the master sheet keep
+    their stored periods but are not returned.
     """
     hist = profile.machine_location_history(tables.master(spark, source_dir))
     hist = hist.withColumn("bucket", F.pmod(F.xxhash64("atm_number"), F.lit(HISTORY_BUCKETS)))
     path = sinks.job_dir(spark, source_dir, "machine_location_history")
     touched = hist.select("atm_number", "bucket").distinct()
     sinks.replace_keys(path, touched, hist, ["atm_number"], "bucket")
-    return sinks.read_stored(spark, path, hist).drop("bucket")
+    stored = sinks.read_stored(spark, path, hist).drop("bucket")
+    return stored.join(touched.select("atm_number"), "atm_number", "left_semi").select(*stored.columns)
 
 
 def spike_days(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,9 +27,10 @@ ROUTING_RULES = [
 # Field texts that mean "no value".
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None"]
 
-# One field: a quoted run (closing quote optional at the end of the line) or
-# an unquoted run, each preceded by a comma (one is prepended to the line).
-FIELD_PATTERN = r',("(?:[^"]|"")*"?|[^,]*)'
+# One field, preceded by a comma (one is prepended to the line): plain runs and
+# quoted runs, whose closing quote may be missing at the end of the line.  The
+# possessive quantifiers keep the regex stack flat for fields of any length.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # Typed columns of each raw table: (output column, CSV header, kind).
@@ -97,6 +98,7 @@ def split_fields(text: Column) -> Column:
     """Array of field values: split, unquoted, trimmed, missing tokens as null."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     def one(f):
+        f = F.regexp_replace(f, r"^\s+|\s+$", "")
         unq = F.when(
             f.startswith('"'), F.replace(F.regexp_replace(f, r'^"|"$', ""), F.lit('""'), F.lit('"'))
         ).otherwise(f)
@@ -112,7 +114,7 @@ def _typed(value: Column, kind: str) -> Column:
     if kind == "decimal":
         return F.when(value.rlike(DECIMAL_PATTERN), value.cast("double"))
     if kind == "count":
-        return F.when(value.rlike(r"^[0-9]{1,18}$"), value.cast("bigint"))
+        return F.when(value.rlike(r"^[0-9]+$"), value.try_cast("bigint"))
     return value
 
 
@@ -163,11 +165,13 @@ def _fields_sql(text: str) -> str:
     """DuckDB spelling of :func:`split_fields`."""
     tokens = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
     unq = (
-        "CASE WHEN starts_with(f, '\"') THEN replace(regexp_replace(f, '^\"|\"$', '', 'g'), '\"\"', '\"') ELSE f END"
+        "CASE WHEN starts_with(trim(f), '\"') "
+        "THEN replace(regexp_replace(regexp_replace(f, '^\\s+|\\s+$', '', 'g'), '^\"|\"$', '', 'g'), '\"\"', '\"') ELSE f END"
     )
+    pattern = FIELD_PATTERN.replace("++", "+").replace("*+", "*")  # this dialect never backtracks
     v = f"regexp_replace({unq}, '^\\s+|\\s+$', '', 'g')"
     return (
-        f"list_transform(regexp_extract_all(',' || {text}, '{FIELD_PATTERN}', 1), "
+        f"list_transform(regexp_extract_all(',' || {text}, '{pattern}', 1), "
         f"lambda f: CASE WHEN {v} IN ({tokens}) THEN NULL ELSE {v} END)"
     )
 
@@ -221,7 +225,7 @@ def _typed_sql(value: str, kind: str) -> str:
     if kind == "decimal":
         return f"CASE WHEN regexp_matches({value}, '{DECIMAL_PATTERN}') THEN CAST({value} AS DOUBLE) END"
     if kind == "count":
-        return f"CASE WHEN regexp_matches({value}, '^[0-9]{{1,18}}$') THEN CAST({value} AS BIGINT) END"
+        return f"CASE WHEN regexp_matches({value}, '^[0-9]+$') THEN TRY_CAST({value} AS BIGINT) END"
     return value
 
 

@@ -69,7 +69,7 @@ def daily_totals_stream(spark: SparkSession, feed_path: str, state_dir: str, max
         on_time = micro.where(
             F.col("date").isNotNull() & machine_number("atm_id").isNotNull() & ~late_flag()
         )
-        merged = incremental.merge_loads(batch_path, on_time)
+        merged = incremental.merge_loads(batch_path, on_time, os.path.join(state_dir, "touched", f"epoch={epoch_id}"))
         incremental.refresh_panel(panel_path, batch_path, merged.touched_days())
         micro.unpersist()
 
@@ -101,7 +101,7 @@ def cash_floor_alert_stream(
     snaps = positions.snapshots(positions_df).select("position_id", "atm_number")
 
     def handle(micro: DataFrame, epoch_id: int) -> None:
-        merged = incremental.merge_loads(batch_path, micro)
+        merged = incremental.merge_loads(batch_path, micro, os.path.join(state_dir, "touched", f"epoch={epoch_id}"))
         incremental.refresh_panel(panel_path, batch_path, merged.touched_days())
         machines = merged.touched_machines()
         panel = incremental.read_panel(spark, panel_path).join(machines, "atm_number", "left_semi")

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from cashcast.operators import incremental
 from cashcast.plans import panel
 
 
@@ -14,3 +15,24 @@ def test_refresh_equals_full_rebuild_for_any_cutoff(spark, data_root, cutoff):
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
     if cutoff.startswith("2026"):
         assert inc.where("touched").count() == 0
+
+
+def test_repeat_after_a_stop_refreshes_replaced_days(spark, workdir):
+    """A correction moves a batch to another machine and day; the job stops
+    once the batch table is written and then repeats the load."""
+    batches, days = os.path.join(workdir, "batches"), os.path.join(workdir, "panel")
+
+    def loads(*rows):
+        schema = "batch_id bigint, date string, atm_id string, amount double, number_of_trxs bigint, loaded_at string"
+        df = spark.createDataFrame(rows, schema)
+        return df.selectExpr("batch_id", "to_date(date) date", "atm_id", "amount", "number_of_trxs", "to_timestamp_ntz(loaded_at) loaded_at")
+
+    first = loads((1, "2024-01-01", "7", 100.0, 1, "2024-01-02 06:00:00"), (2, "2024-01-01", "7", 5.0, 1, "2024-01-02 06:00:00"))
+    merged = incremental.merge_loads(batches, first, os.path.join(workdir, "note-0"))
+    incremental.refresh_panel(days, batches, merged.touched_days())
+    moved = loads((1, "2024-02-03", "8", 100.0, 1, "2024-02-04 06:00:00"))
+    incremental.merge_loads(batches, moved, os.path.join(workdir, "note-1"))
+    merged = incremental.merge_loads(batches, moved, os.path.join(workdir, "note-1"))
+    incremental.refresh_panel(days, batches, merged.touched_days())
+    got = {(r["atm_number"], str(r["date"])): r["cash_out"] for r in incremental.read_panel(spark, days).collect()}
+    assert got == {(7, "2024-01-01"): 5.0, (8, "2024-02-03"): 100.0}

@@ -12,37 +12,21 @@ from helpers import LINES_SCHEMA, write_tables
 
 
 def python_fields(line):
-    """Plain splitter: commas outside double quotes split, "" is a quote,
-    an unclosed quote runs to the end, values trimmed, tokens become None."""
-    fields, buf, in_q, at_start, i = [], "", False, True, 0
-    while i < len(line):
-        ch = line[i]
-        if in_q:
-            if ch == '"' and line[i + 1 : i + 2] == '"':
-                buf += '"'
-                i += 2
-            elif ch == '"':
-                in_q = False
-                i += 1
-                while i < len(line) and line[i] != ",":  # text after a closing quote is dropped
-                    i += 1
-            else:
-                buf += ch
-                i += 1
-        elif at_start and ch == '"':
-            in_q, at_start = True, False
-            i += 1
-        elif ch == ",":
-            fields.append(buf)
-            buf, at_start = "", True
-            i += 1
+    """Plain splitter: commas outside double quotes split, values are trimmed,
+    enclosing quotes go, "" is a quote inside them, and tokens become None."""
+    fields, quoted = [""], False
+    for ch in line:
+        quoted ^= ch == '"'
+        if ch == "," and not quoted:
+            fields.append("")
         else:
-            buf += ch
-            at_start = False
-            i += 1
-    fields.append(buf)
-    vals = [f.strip() for f in fields]
-    return [None if v in landing.MISSING_TOKENS else v for v in vals]
+            fields[-1] += ch
+    vals = []
+    for f in map(str.strip, fields):
+        if f.startswith('"'):
+            f = f[1:].removesuffix('"').replace('""', '"').strip()
+        vals.append(None if f in landing.MISSING_TOKENS else f)
+    return vals
 
 
 TRICKY = [
@@ -58,6 +42,9 @@ TRICKY = [
     '"",N/A,<NA>,#N/A,nan,NULL,None',
     "   ,  ,  ",
     '"abc"',
+    '7, "Mall, north",5',
+    'Hall "A, B",2',
+    '1,"' + "long, " * 40_000 + '",3',
 ]
 
 
@@ -68,6 +55,12 @@ def test_split_fields_matches_python(spark, line):
     assert got == python_fields(line)
 
 
+def test_counts_of_any_length(spark):
+    df = spark.createDataFrame([("9223372036854775807",), ("0" * 30 + "12",), ("9" * 19,), ("1.5",)], "v string")
+    got = [r[0] for r in df.select(landing._typed(F.col("v"), "count")).collect()]
+    assert got == [2**63 - 1, 12, None, None]
+
+
 @pytest.mark.parametrize(
     "name, table",
     [
