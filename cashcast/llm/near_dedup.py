@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.llm.components import connected_components
+from cashcast.llm.components import unite_components
 from cashcast.llm.word_arrays import SET_BITS, mix, shingle_keys, text_blocks
 from cashcast.llm.workspace import Workspace
 
@@ -137,7 +137,7 @@ def _similar_pairs(threshold: float):
 
 
 def _confirmed(words: int, percent: int):
-    """Keep the pairs whose full shingle sets reach the similarity."""
+    """Components of the pairs whose full shingle sets reach the similarity."""
 
     def keys(column: pa.Array) -> np.ndarray:
         _, offsets, data = next(text_blocks(column, 1 << 62))
@@ -152,19 +152,19 @@ def _confirmed(words: int, percent: int):
                 n = part.num_rows
                 shared = np.intersect1d(a, b, assume_unique=True)
                 shared, a, b = (np.bincount((x >> high).astype(np.int64), minlength=n) for x in (shared, a, b))
-                yield part.select(["a", "b"]).filter(pa.array(100 * shared >= percent * (a + b - shared)))
+                yield part.select(["part_a", "part_b"]).filter(pa.array(100 * shared >= percent * (a + b - shared)))
 
     return run
 
 
 def _links_in_cells(words: int, percent: int):
-    """Confirmed links between the components of each cell, one for each document and component."""
+    """Confirmed links between the components of each cell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "cell"):
             cells = table.column("cell").to_numpy()
             bounds = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1], [True])))
-            links = []
+            links = set()
             for start, end in zip(bounds, bounds[1:]):
                 part = table.slice(start, end - start)
                 doc, component = part.column("doc_id").to_numpy(), part.column("component").to_numpy()
@@ -180,16 +180,12 @@ def _links_in_cells(words: int, percent: int):
                 known, owner = keys[mine][order], row[mine][order]
                 low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, "right")
                 ends = np.searchsorted(row, np.arange(len(doc) + 1))
-                linked = set()
                 for i in range(len(doc)):
                     a, b = low[ends[i] : ends[i + 1]], high[ends[i] : ends[i + 1]]
                     n = b - a
                     shared = np.bincount(owner[np.arange(n.sum()) + np.repeat(a - (np.cumsum(n) - n), n)], minlength=len(doc))
                     similar = (shared > 0) & (own != own[i]) & (100 * shared >= percent * (size + size[i] - shared))
-                    for j in np.flatnonzero(similar).tolist():
-                        if (j, own[i]) not in linked:
-                            linked.add((j, own[i]))
-                            links.append((int(doc[i]), int(doc[j])))
+                    links.update((int(component[i]), int(other)) for other in np.unique(component[similar]))
             columns = zip(*links) if links else [[]] * 2
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
@@ -197,7 +193,7 @@ def _links_in_cells(words: int, percent: int):
 
 
 def _links_of_rest(cells: DataFrame, components: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """All links that are left between the documents of each cell."""
+    """All links that are left between the components of each cell."""
     named = components.select(F.col("id").alias("doc_id"), "component")
     cells = cells.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = cells.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -206,12 +202,13 @@ def _links_of_rest(cells: DataFrame, components: DataFrame, texts: DataFrame, wo
 
 
 def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs(a, b)`` whose documents are similar, by their full texts."""
+    """Links between components, from the ``pairs(a, b)`` whose full texts are similar."""
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return (
-        pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-        .mapInArrow(_confirmed(words, percent), "a long, b long")
+        pairs.join(left, "a").join(right, "b").select("part_a", "part_b", "text_a", "text_b")
+        .mapInArrow(_confirmed(words, percent), "part_a long, part_b long")
+        .toDF("a", "b")
     )
 
 
@@ -258,7 +255,7 @@ def _walk(sets: DataFrame, components: DataFrame, scout: bool, seed: int, thresh
         "doc_id", "tokens", F.coalesce("component", "doc_id").alias("component")
     )
     live = with_parts.select("doc_id", "tokens", "component", F.explode(trees).alias("node"))
-    found = []
+    steps = {}
     for depth in range(1, (3 if scout else MAX_DEPTH) + 1):
         live = work.save(_branch(live, 1 if scout else BRANCHES), "live")
         parts = live.groupBy("node", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "node"), "doc_id")).alias("first"))
@@ -270,23 +267,30 @@ def _walk(sets: DataFrame, components: DataFrame, scout: bool, seed: int, thresh
         ).where("n_parts > 1")
         nodes = nodes.select("node", "members", F.col("main.component").alias("main"), F.col("first.doc_id").alias("pivot"),
                              (F.col("members") - F.col("main.n")).alias("outside"))
-        rows = work.save(live.join(nodes, "node"), "nodes")
         if scout:
             whole = F.col("members") <= 16
             probe = whole | (F.col("doc_id") == F.col("pivot"))
             n_probes = F.when(whole, F.col("members")).otherwise(1)
-            ready, further = rows, rows.where(~whole)
+            ready, further = F.lit(True), ~whole
         else:
             # At the last depth every node is compared whole, in as many cells as it takes.
-            done = F.lit(depth == MAX_DEPTH) | (F.col("outside") <= SMALL)
             probe, n_probes = F.col("component") != F.col("main"), F.col("outside")
-            ready, further = rows.where(done), rows.where(~done)
-        cells = _cells(ready.withColumns({"probe": probe, "n_probes": n_probes}), sets)
-        found.append(work.save(cells.mapInArrow(_similar_pairs(threshold), "cell long, a long, b long, agree int"), f"pairs-{seed}-{depth}"))
-        if further.isEmpty():
+            ready = F.lit(depth == MAX_DEPTH) | (F.col("outside") <= SMALL)
+            further = ~ready
+        name = f"nodes-{depth}"
+        steps[name] = work.save(live.join(nodes, "node").select(
+            "node", "doc_id", "component", "members", probe.alias("probe"), n_probes.alias("n_probes"),
+            ready.alias("ready"), further.alias("further"),
+        ), name)
+        left = steps[name].where("further")
+        if left.isEmpty():
             break
-        live = further.select("doc_id", "component", "node").join(sets.select("doc_id", "tokens"), "doc_id")
-    return reduce(DataFrame.union, found)
+        live = left.select("doc_id", "component", "node").join(sets.select("doc_id", "tokens"), "doc_id")
+    # Nodes of all depths are compared in one go.
+    cells = _cells(reduce(DataFrame.union, steps.values()).where("ready"), sets)
+    pairs = work.save(cells.mapInArrow(_similar_pairs(threshold), "cell long, a long, b long, agree int"), "pairs")
+    work.drop("live", *steps)
+    return pairs
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -314,18 +318,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select("doc_id", "n_shingles", "tokens", "sketch"), "sets",
     )
     threshold = percent / 100
-    links = work.save(spark.createDataFrame([], "a long, b long"), "links")
     components = spark.createDataFrame([], "id long, component long")
     for step, scout in enumerate((True, False)):
         met = _walk(sets, components, scout, step, threshold, work)
         pairs = work.save(met.where("b IS NOT NULL").groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
         # Few pairs tie most of a group together; only what is still apart needs more of them.
         for choose in (_best_partners, _best_between) if scout else (_best_between,):
-            links = work.save(links.union(_links(choose(_open(pairs, components)), texts, shingle_words, percent)), "links")
-            components = connected_components(links, work)
+            links = _links(choose(_open(pairs, components)), texts, shingle_words, percent)
+            components = unite_components(components, links, work)
     rest = met.where("b IS NULL").select("cell", F.col("a").alias("doc_id")).distinct()
-    links = work.save(links.union(_links_of_rest(rest, components, texts, shingle_words, percent)), "links")
-    components = connected_components(links, work)
+    components = unite_components(components, _links_of_rest(rest, components, texts, shingle_words, percent), work)
     members = signatures.join(firsts, same, "left").join(
         components.withColumnRenamed("id", "first"), "first", "left"
     )
@@ -337,14 +339,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 def _best_partners(pairs: DataFrame) -> DataFrame:
     """For each document, its likeliest pair."""
-    ends = pairs.select("a", "b", "agree", F.explode(F.array("a", "b")).alias("doc_id"))
-    best = ends.groupBy("doc_id").agg(F.max(F.struct("agree", "a", "b")).alias("p"))
-    return best.select("p.a", "p.b").distinct()
+    ends = pairs.select("a", "b", "agree", "part_a", "part_b", F.explode(F.array("a", "b")).alias("doc_id"))
+    best = ends.groupBy("doc_id").agg(F.max(F.struct("agree", "a", "b", "part_a", "part_b")).alias("p"))
+    return best.select("p.a", "p.b", "p.part_a", "p.part_b").distinct()
 
 
 def _best_between(pairs: DataFrame) -> DataFrame:
     """For each two components, the likeliest pair between them."""
-    return pairs.groupBy("part_a", "part_b").agg(F.max(F.struct("agree", "a", "b")).alias("p")).select("p.a", "p.b")
+    return pairs.groupBy("part_a", "part_b").agg(F.max(F.struct("agree", "a", "b")).alias("p")).select("p.a", "p.b", "part_a", "part_b")
 
 
 def _open(pairs: DataFrame, components: DataFrame) -> DataFrame:
