@@ -12,24 +12,26 @@ recompute the whole feature plan.
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.sources import sinks
 
 
+# Rows of a training frame that one task scans in each pass.
+ROWS_PER_PARTITION = 250_000
+
+
 @dataclass(frozen=True)
 class ForestSettings:
-    """Forest size and shape.  ``min_split`` is the smallest node that may be
-    split; MLlib bounds child size instead, so it maps to
-    ``minInstancesPerNode = max(1, min_split // 2)``."""
+    """Forest size and shape."""
 
     num_trees: int = 100
     max_depth: int = 12
-    min_split: int = 2
     seed: int = 42
     max_bins: int = 32
     # Memory for one task's split statistics; None sizes it from the executor
@@ -69,7 +71,6 @@ def forest_pipeline(predictors: list[str], label: str, settings: ForestSettings
         predictionCol="prediction",
         numTrees=settings.num_trees,
         maxDepth=settings.max_depth,
-        minInstancesPerNode=max(1, settings.min_split // 2),
         featureSubsetStrategy="all",
         maxBins=settings.max_bins,
         seed=settings.seed,
@@ -93,13 +94,15 @@ def complete_rows(df: DataFrame, predictors: list[str], label: str) -> DataFrame
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint a frame into the shared folder, cutting its lineage.
 
-    Rows are first spread over all task slots: adaptive execution coalesces a
-    small result into few partitions, and every pass MLlib makes over a
-    training frame runs one task per partition.
+    Rows are spread over at least all task slots, and over more partitions as
+    their number grows: adaptive execution coalesces a result by its bytes,
+    but every pass MLlib makes over a frame runs one task per partition.
     """
     spark = df.sparkSession
     sinks.shared_root(spark)
-    return df.repartition(spark.sparkContext.defaultParallelism).checkpoint(eager=True)
+    stored = df.checkpoint(eager=True)
+    partitions = max(spark.sparkContext.defaultParallelism, -(-stored.count() // ROWS_PER_PARTITION))
+    return stored.repartition(partitions).checkpoint(eager=True)
 
 
 def fit_forest(train: DataFrame, predictors: list[str], label: str, settings: ForestSettings = ForestSettings()) -> PipelineModel:
@@ -107,31 +110,43 @@ def fit_forest(train: DataFrame, predictors: list[str], label: str, settings: Fo
     return forest_pipeline(predictors, label, settings, memory).fit(train)
 
 
-def fit_parallelism(spark, requested: int) -> int:
-    """How many fits may run side by side.
-
-    Each concurrent fit keeps its own trees and bagging state in memory; in
-    local mode those share one JVM heap with the tasks, so small heaps fit
-    one model at a time (about 1.5 GB of heap per concurrent fit).
-    """
-    sc = spark.sparkContext
-    if not sc.master.startswith("local"):
-        return max(1, requested)
-    heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**20
-    return max(1, min(requested, int(heap_mb // 1536)))
+def _node_depths(nodes: pd.DataFrame) -> pd.DataFrame:
+    """Depth of each node of one tree; parents have smaller ids than their children."""
+    nodes = nodes.sort_values("id")
+    depth = dict.fromkeys(nodes["id"], 0)
+    for node, left, right in nodes[["id", "left", "right"]].itertuples(index=False):
+        if left >= 0:
+            depth[left] = depth[right] = depth[node] + 1
+    return nodes[["treeID", "id"]].assign(depth=list(depth.values()))
 
 
-def fit_many(spark, jobs: list, parallelism: int = 4) -> list:
-    """Run independent fits concurrently (each a callable returning a result).
+def cut_forest(model: PipelineModel, path: str, max_depth: int, min_split: int) -> PipelineModel:
+    """The forest as if fitted with a smaller depth and a smallest splittable node.
 
-    Every fit is a sequence of short Spark jobs; running a few side by side
-    keeps the cluster busy while the driver prepares the next pass, as
-    MLlib's own tuning estimators do with their ``parallelism`` setting.
+    A split depends only on the rows that reach its node, so turning nodes
+    into leaves at ``max_depth``, and where fewer than ``min_split`` rows
+    arrived, gives the smaller forest without another fit.  ``path`` is a
+    new folder; the cut model is stored in ``path``/cut.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=fit_parallelism(spark, parallelism)) as pool:
-        return list(pool.map(lambda job: job(), jobs))
+    save_model(model, f"{path}/whole")
+    save_model(model, f"{path}/cut")
+    table = f"stages/{len(model.stages) - 1}_{model.stages[-1].uid}/data"
+    spark = SparkSession.active()
+    nodes = spark.read.parquet(f"{path}/whole/{table}")
+    depths = (
+        nodes.select("treeID", "nodeData.id", F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"))
+        .groupBy("treeID")
+        .applyInPandas(_node_depths, "treeID int, id int, depth int")
+    )
+    leaf = (F.col("depth") >= max_depth) | (F.col("nodeData.rawCount") < min_split)
+    kept = nodes.withColumn("id", F.col("nodeData.id")).join(depths, ["treeID", "id"]).select(
+        "treeID",
+        F.when(leaf, F.col("nodeData").withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1)))
+        .otherwise(F.col("nodeData"))
+        .alias("nodeData"),
+    )
+    kept.write.mode("overwrite").parquet(f"{path}/cut/{table}")
+    return load_model(f"{path}/cut")
 
 
 def error_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:

@@ -67,13 +67,15 @@ def master_by_machine(master: DataFrame) -> DataFrame:
 
 
 def typed_risk(risk: DataFrame) -> DataFrame:
-    """Risk rows with numeric rates and NaN ratios as null."""
+    """Risk rows with numeric rates and NaN ratios as null; rates may be text or numbers."""
+    kinds = dict(risk.dtypes)
+    rate = {c: (decimal_text if kinds[c] == "string" else nan_to_null)(c).alias(c) for c in ("gdp_growth_rate", "inflation_rate")}
     return risk.select(
         "date",
         nan_to_null("debt_equity_ratio").alias("debt_equity_ratio"),
         "financial_risk_label",
-        decimal_text("gdp_growth_rate").alias("gdp_growth_rate"),
-        decimal_text("inflation_rate").alias("inflation_rate"),
+        rate["gdp_growth_rate"],
+        rate["inflation_rate"],
     )
 
 

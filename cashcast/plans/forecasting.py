@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cashcast.functions import day_of_week, is_weekend
 from cashcast.models import forest
 from cashcast.models.forest import ForestSettings
-from cashcast.operators import cleaning, policy, positions, splits
+from cashcast.operators import cleaning, policy, positions, profile, splits
 from cashcast.operators.features import PAST_ONLY_LABEL, PAST_ONLY_PREDICTORS, SAME_DAY_LABEL, SAME_DAY_PREDICTORS
 from cashcast.plans.panel import machine_panel, past_only_feature_matrix, require_daily_rows, same_day_feature_matrix
 from cashcast.sources import sinks, tables
@@ -40,53 +40,34 @@ def _positional_frames(spark: SparkSession, source_dir: str):
     return fm, usable
 
 
-def _positional_forest(spark: SparkSession, source_dir: str, usable: DataFrame, settings: ForestSettings) -> PipelineModel:
-    """The same-day forest fitted on the positional train rows.
-
-    The fit is saved under a fingerprint of the input tables and the
-    settings, so the evaluation and the importance report share one fit
-    while the inputs are unchanged.
-    """
-    names = ["atm_transactions", "atm_master", "corporate_risk"]
-    key = sinks.input_fingerprint(spark, [tables.table_path(source_dir, n) for n in names])
-    shape = f"{settings.num_trees}-{settings.max_depth}-{settings.min_split}-{settings.seed}-{settings.max_bins}"
-    path = model_path(spark, source_dir, f"same_day_positional-{key}-{shape}")
-    if sinks.table_exists(spark, path):
-        return forest.load_model(path)
-    model = forest.fit_forest(usable.where(F.col("split") == "train"), SAME_DAY_PREDICTORS, SAME_DAY_LABEL, settings)
-    forest.save_model(model, path)
-    return model
-
-
-def train_evaluate_forest(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Fit on the positional train rows, score the test rows: MAE and RMSE."""
+def same_day_forest_report(
+    spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()
+) -> tuple[DataFrame, DataFrame]:
+    """Held-out errors and ranked importances of one forest fitted on the positional train rows."""
     fm, usable = _positional_frames(spark, source_dir)
-    test = usable.where(F.col("split") == "test")
-    model = _positional_forest(spark, source_dir, usable, settings)
-    errs = forest.error_metrics(model.transform(test), SAME_DAY_LABEL)
-    counts = fm.agg(
-        F.count("*").alias("all_rows"),
-    ).crossJoin(
+    train, test = (usable.where(F.col("split") == side) for side in ("train", "test"))
+    model = forest.fit_forest(train, SAME_DAY_PREDICTORS, SAME_DAY_LABEL, settings)
+    counts = fm.agg(F.count("*").alias("all_rows")).crossJoin(
         usable.agg(
             F.count(F.when(F.col("split") == "train", True)).alias("train_rows"),
             F.count(F.when(F.col("split") == "test", True)).alias("test_rows"),
             F.count("*").alias("usable_rows"),
         )
     )
-    return counts.crossJoin(errs).select(
-        F.col("train_rows").cast("bigint"),
-        F.col("test_rows").cast("bigint"),
-        (F.col("all_rows") - F.col("usable_rows")).cast("bigint").alias("dropped_rows"),
-        "mae",
-        "rmse",
+    errors = counts.crossJoin(forest.error_metrics(model.transform(test), SAME_DAY_LABEL)).select(
+        "train_rows", "test_rows", (F.col("all_rows") - F.col("usable_rows")).alias("dropped_rows"), "mae", "rmse"
     )
+    return errors, forest.feature_importances(model, spark)
+
+
+def train_evaluate_forest(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Fit on the positional train rows, score the test rows: MAE and RMSE."""
+    return same_day_forest_report(spark, source_dir, settings)[0]
 
 
 def forest_feature_importance(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Rank the same-day forest's predictors by impurity importance."""
-    _, usable = _positional_frames(spark, source_dir)
-    model = _positional_forest(spark, source_dir, usable, settings)
-    return forest.feature_importances(model, spark)
+    return same_day_forest_report(spark, source_dir, settings)[1]
 
 
 def export_forest_model(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -113,15 +94,30 @@ def _past_only_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return forest.materialize(split.where(F.col(PAST_ONLY_LABEL).isNotNull()))
 
 
+def _fit_and_score(rows: DataFrame, settings: ForestSettings) -> tuple[PipelineModel, DataFrame]:
+    """The forecaster fitted on the training dates, and the later rows with its predictions."""
+    model = forest.fit_forest(rows.where(F.col("split") == "train"), PAST_ONLY_PREDICTORS, PAST_ONLY_LABEL, settings)
+    return model, model.transform(rows.where(F.col("split") == "test"))
+
+
+def forest_safety_buffers(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Tiers and cash buffers sized by the forecaster's errors on days it was not fitted on."""
+    _, scored = _fit_and_score(_past_only_split(spark, source_dir), settings)
+    return policy.buffer_report(scored, "prediction").withColumnRenamed("scored_days", "test_days")
+
+
+def forest_error_by_location(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """The forecaster's held-out errors per site type, beside the naive forecast's."""
+    _, scored = _fit_and_score(_past_only_split(spark, source_dir), settings)
+    return policy.forecast_error_by_location(scored, profile.latest_location_keys(tables.master(spark, source_dir)))
+
+
 def train_past_only_forest(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Fit the forecaster on the training dates, score the later dates beside the
     naive baseline, and save the model with its predictor order."""
     rows = _past_only_split(spark, source_dir)
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    model = forest.fit_forest(train, PAST_ONLY_PREDICTORS, PAST_ONLY_LABEL, settings)
+    model, scored = _fit_and_score(rows, settings)
     forest.save_model(model, model_path(spark, source_dir, PAST_ONLY_MODEL))
-    scored = model.transform(test)
     err = F.col(PAST_ONLY_LABEL) - F.col("prediction")
     summary = scored.agg(
         F.avg(F.abs(err)).alias("mae"),
@@ -256,13 +252,14 @@ def model_based_replenishment_alerts(spark: SparkSession, source_dir: str) -> Da
 TUNING_GRID = [(t, d, m) for t in (100, 200) for d in (8, 12) for m in (2, 5)]
 
 
-def tune_forest_grid(spark: SparkSession, source_dir: str, parallelism: int = 4) -> DataFrame:
+def tune_forest_grid(spark: SparkSession, source_dir: str, grid=TUNING_GRID) -> DataFrame:
     """Grid search on a time-ordered validation split inside the training dates.
 
     Rows on the training side of the date split are split again by the same
     rule into fit and validation rows; no test row is used.  The point with
     the least validation RMSE is chosen (ties: fewer trees, then smaller
-    depth, then smaller min_split).
+    depth, then smaller min_split).  One deep forest is fitted per number of
+    trees; the other points are cut from it.
     """
     require_daily_rows(spark, source_dir)
     fm = same_day_feature_matrix(spark, source_dir)
@@ -275,23 +272,22 @@ def tune_forest_grid(spark: SparkSession, source_dir: str, parallelism: int = 4)
     fit_rows = inner.where(F.col("split") == "train")
     val_rows = inner.where(F.col("split") == "test")
 
-    def job(point):
-        trees, depth, min_split = point
-
-        def run():
-            s = ForestSettings(num_trees=trees, max_depth=depth, min_split=min_split)
-            model = forest.fit_forest(fit_rows, SAME_DAY_PREDICTORS, SAME_DAY_LABEL, s)
-            rmse = forest.error_metrics(model.transform(val_rows), SAME_DAY_LABEL).first()["rmse"]
-            return (trees, depth, min_split, float(rmse) if rmse is not None else None)
-
-        return run
-
-    results = forest.fit_many(spark, [job(p) for p in TUNING_GRID], parallelism)
-    grid = spark.createDataFrame(results, "num_trees int, max_depth int, min_split int, validation_rmse double")
+    folder = model_path(spark, source_dir, f"tuning-{sinks.run_id()}")
+    results = []
+    for trees in sorted({point[0] for point in grid}):
+        points = [point[1:] for point in grid if point[0] == trees]
+        deepest = ForestSettings(num_trees=trees, max_depth=max(depth for depth, _ in points))
+        model = forest.fit_forest(fit_rows, SAME_DAY_PREDICTORS, SAME_DAY_LABEL, deepest)
+        for depth, min_split in points:
+            smaller = forest.cut_forest(model, f"{folder}/{trees}-{depth}-{min_split}", depth, min_split)
+            rmse = forest.error_metrics(smaller.transform(val_rows), SAME_DAY_LABEL).first()["rmse"]
+            results.append((trees, depth, min_split, rmse))
+    sinks.remove_own_folder(spark, folder)
+    scores = spark.createDataFrame(results, "num_trees int, max_depth int, min_split int, validation_rmse double")
     w = Window.orderBy(
         F.col("validation_rmse").asc_nulls_last(), F.col("num_trees"), F.col("max_depth"), F.col("min_split")
     )
-    return grid.withColumn("chosen", F.row_number().over(w) == 1)
+    return scores.withColumn("chosen", F.row_number().over(w) == 1)
 
 
 # Shares of the rows at which the backtest places its forecast origins.
@@ -303,7 +299,6 @@ def rolling_origin_backtest(
     source_dir: str,
     shares=BACKTEST_SHARES,
     settings: ForestSettings = ForestSettings(),
-    parallelism: int = 4,
 ) -> DataFrame:
     """Refit the forecaster at successive origins and score the days after each.
 
@@ -315,25 +310,21 @@ def rolling_origin_backtest(
     past = forest.materialize(past_only_feature_matrix(spark, source_dir).where(F.col(PAST_ONLY_LABEL).isNotNull()))
     origins = [splits.chronological_cutoff(past, "date", share).first()["cutoff"] for share in shares]
 
-    def job(share, origin, until):
-        def run():
-            train = past.where(F.col("date") <= F.lit(origin))
-            test = past.where(F.col("date") > F.lit(origin))
-            if until is not None:
-                test = test.where(F.col("date") <= F.lit(until))
-            model = forest.fit_forest(train, PAST_ONLY_PREDICTORS, PAST_ONLY_LABEL, settings)
-            err = F.col(PAST_ONLY_LABEL) - F.col("prediction")
-            r = model.transform(test).agg(
-                F.count("*").alias("n"),
-                F.avg(F.abs(err)).alias("mae"),
-                F.sqrt(F.avg(err * err)).alias("rmse"),
-                F.avg(F.abs(F.col(PAST_ONLY_LABEL) - F.col("past_mean_3"))).alias("baseline_mae"),
-            ).first()
-            return (float(share), origin, train.count(), r["n"], r["mae"], r["rmse"], r["baseline_mae"])
-
-        return run
-
-    results = forest.fit_many(spark, [job(*x) for x in zip(shares, origins, [*origins[1:], None])], parallelism)
+    results = []
+    for share, origin, until in zip(shares, origins, [*origins[1:], None]):
+        train = past.where(F.col("date") <= F.lit(origin))
+        test = past.where(F.col("date") > F.lit(origin))
+        if until is not None:
+            test = test.where(F.col("date") <= F.lit(until))
+        model = forest.fit_forest(train, PAST_ONLY_PREDICTORS, PAST_ONLY_LABEL, settings)
+        err = F.col(PAST_ONLY_LABEL) - F.col("prediction")
+        r = model.transform(test).agg(
+            F.count("*").alias("n"),
+            F.avg(F.abs(err)).alias("mae"),
+            F.sqrt(F.avg(err * err)).alias("rmse"),
+            F.avg(F.abs(F.col(PAST_ONLY_LABEL) - F.col("past_mean_3"))).alias("baseline_mae"),
+        ).first()
+        results.append((float(share), origin, train.count(), r["n"], r["mae"], r["rmse"], r["baseline_mae"]))
     return spark.createDataFrame(
         results,
         "train_share double, origin date, train_rows bigint, scored_rows bigint, mae double, rmse double, "

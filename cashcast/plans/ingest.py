@@ -1,8 +1,12 @@
 """Landing-folder ingest jobs: routing, parsing, quarantine and full loads."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashcast.operators import features
+from cashcast.plans import panel
 from cashcast.sources import landing, sinks, tables
 
 
@@ -50,8 +54,6 @@ def load_routed_tables(lines: DataFrame, out_root: str) -> DataFrame:
     single time for all three targets; each target is then overwritten,
     which makes a rerun leave the tables unchanged.
     """
-    import os
-
     routed = landing.route_files(lines)
     # At most one row per raw table reaches the driver.
     targets = [r["target_table"] for r in routed.where(F.col("target_table").isNotNull()).select("target_table").distinct().collect()]
@@ -63,10 +65,11 @@ def load_routed_tables(lines: DataFrame, out_root: str) -> DataFrame:
     quarantine = parsed.where(F.col("reason").isNotNull()).groupBy("target_table").agg(
         F.count("*").alias("lines_quarantined")
     )
+    sinks.write_table(landing.quarantined_lines(parsed), os.path.join(out_root, "loaded_quarantine"))
     reports = []
     for table in sorted(targets):
         rows = landing.typed_rows(parsed, table)
-        stored = sinks.write_table(rows.drop("line_no"), os.path.join(out_root, "loaded", table))
+        stored = sinks.write_table(rows.drop("file_name", "line_no"), tables.table_path(os.path.join(out_root, "loaded"), table))
         reports.append(
             stored.groupBy().agg(F.count("*").alias("rows_loaded")).select(F.lit(table).alias("target_table"), "rows_loaded")
         )
@@ -83,6 +86,28 @@ def load_routed_tables(lines: DataFrame, out_root: str) -> DataFrame:
     )
 
 
+def load_all_files(lines: DataFrame, folder: str) -> None:
+    """Replace the three raw tables in ``folder`` with the typed rows of every routed file.
+
+    Lines that cannot become rows go to the table ``landing_quarantine``
+    beside them.  Fails before writing anything when no file routes.
+    """
+    routes = landing.route_files(lines)
+    if routes.where(F.col("target_table").isNotNull()).isEmpty():
+        raise ValueError("no landing file routes to a raw table")
+    parsed = sinks.write_table(landing.parsed_lines(lines, routes), os.path.join(folder, "landing_parsed"))
+    sinks.write_table(landing.quarantined_lines(parsed), os.path.join(folder, "landing_quarantine"))
+    for table in landing.TABLE_FIELDS:
+        sinks.write_table(landing.typed_rows(parsed, table).drop("file_name", "line_no"), tables.table_path(folder, table))
+
+
+def features_from_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From landing files to the model's input: load them all, rebuild the daily table, derive its features."""
+    folder = sinks.job_dir(spark, source_dir, "all_landing_files")
+    load_all_files(tables.landing(spark, source_dir), folder)
+    return features.feature_matrix(panel.build_daily_table(spark, folder))
+
+
 LOAD_LANDING_TABLES_SQL = f"""
 WITH p AS ({landing._PARSED_SQL}),
 r AS ({landing.ROUTE_LANDING_FILES_SQL})

@@ -178,6 +178,10 @@ def floor_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     return positions.cash_floor_breaches(tables.positions(spark, source_dir), machine_panel(spark, source_dir))
 
 
+def reconciled_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return positions.reconcile_positions(tables.positions(spark, source_dir), machine_panel(spark, source_dir))
+
+
 def naive_refill_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alerts from the naive three-day demand; breach/approaching rows are written
     to the alert table."""

@@ -149,21 +149,6 @@ def run_id() -> str:
     return "run-" + uuid.uuid4().hex[:12]
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Short digest of the size and modification time of input tables.
-
-    Results derived from the inputs can be stored under it and reused while
-    the inputs are unchanged; any rewrite of an input changes the digest.
-    """
-    parts = []
-    for path in paths:
-        p, fs = _hadoop_path(spark, path)
-        status = fs.getFileStatus(p)
-        size = fs.getContentSummary(p).getLength()
-        parts.append(f"{path}:{size}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
 def partition_filter(values: DataFrame, partition_by: str) -> F.Column:
     """A static filter on the partition values present in ``values``.
 

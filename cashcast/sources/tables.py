@@ -37,10 +37,14 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table from a source folder, keeping its documented columns."""
+    """Read one raw table from a source folder, keeping its documented columns.
+
+    Tables loaded from CSV files lack the columns that only the settlement
+    feed has (``batch_id``, ``loaded_at``); jobs on daily totals need none.
+    """
     df = spark.read.parquet(table_path(source_dir, name))
     cols = RAW_COLUMNS.get(name)
-    return df.select(*cols) if cols else df
+    return df.select(*[c for c in cols if c in df.columns]) if cols else df
 
 
 def transactions(spark: SparkSession, source_dir: str) -> DataFrame:

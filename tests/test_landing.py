@@ -177,3 +177,20 @@ def test_load_landing_folder(spark, workdir):
         f.write("Date,ATM_ID,Amount,Number_of_Trxs\n2024-01-01,7,10,1\n2024-02-30,7,10,1\n")
     out = sorted(map(tuple, ingest.load_landing_folder(spark, folder).collect()))
     assert out == [("atm_transactions", "daily_trans_01.csv", 1, 1)]
+
+
+def test_landing_files_feed_the_feature_matrix(spark, workdir):
+    # Made-up CSV lines for the test.
+    files = {
+        "trans_1.csv": ["Date,ATM_ID,Amount,Number_of_Trxs", "2024-01-01,ATM_7,10,1", "2024-01-01,ATM_7,10,1", "bad,ATM_7,1,1"],
+        "trans_2.csv": ["ATM_ID,Date,Amount,Number_of_Trxs", "ATM_7,2024-01-02,40,2"],
+        "master.csv": ["Date,ATM_ID,Location_Type,Cash_Demand_Next_Day", "2024-01-01,7,Mall,5"],
+        "risk.csv": ["Date,Debt_Equity_Ratio,Financial_Risk_Label,GDP_Growth_Rate,Inflation_Rate", "2024-01-02,1.5,Low,0.00005,0.03"],
+    }
+    rows = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    folder = write_tables(spark, workdir, {"landing_lines": spark.createDataFrame(rows, LINES_SCHEMA)})
+    for _ in range(2):  # a rerun changes nothing
+        got = ingest.features_from_landing_files(spark, folder).orderBy("transaction_date").collect()
+        assert [(r.location_type, r.total_cash_out, r.total_transactions) for r in got] == [("Mall", 20.0, 2), ("Mall", 40.0, 2)]
+        assert [(r.gdp_growth_rate, r.cash_out_lag_1) for r in got][1] == (0.00005, 20.0)
+        assert got[0].gdp_growth_rate is None

@@ -62,3 +62,27 @@ def test_saved_model_keeps_order_and_predictions(spark, planted, workdir):
 def test_complete_rows_drop_nulls_and_nan(spark):
     df = spark.createDataFrame([(1.0, 1.0), (None, 1.0), (float("nan"), 1.0), (1.0, None)], "x double, y double")
     assert forest.complete_rows(df, ["x"], "y").count() == 1
+
+
+def test_cut_forest_equals_a_smaller_fit(spark, planted, workdir):
+    deep = forest.fit_forest(planted, ["x1", "x2", "x3"], "y", ForestSettings(num_trees=5, max_depth=6))
+    flat = forest.fit_forest(planted, ["x1", "x2", "x3"], "y", ForestSettings(num_trees=5, max_depth=3))
+    cut = forest.cut_forest(deep, workdir + "/depth", 3, 2)
+    a, b = ([r.prediction for r in m.transform(planted).orderBy("x1", "x2").collect()] for m in (cut, flat))
+    assert a == pytest.approx(b)
+
+
+def test_small_nodes_are_not_split(spark, planted, workdir):
+    deep = forest.fit_forest(planted, ["x1", "x2", "x3"], "y", ForestSettings(num_trees=5, max_depth=8))
+    forest.save_model(forest.cut_forest(deep, workdir + "/split", 8, 5), workdir + "/saved")
+    nodes = spark.read.parquet(workdir + "/saved/stages/1_*/data").select("nodeData.*")
+    split = nodes.where("leftChild >= 0")
+    assert split.agg(F.min("rawCount")).first()[0] >= 5
+    whole = spark.read.parquet(workdir + "/split/whole/stages/1_*/data").select("nodeData.*").where("leftChild >= 0")
+    assert whole.where("rawCount < 5").count() > 0
+
+
+def test_partitions_of_training_frames_follow_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_PARTITION", 10)
+    for rows, partitions in ((5, spark.sparkContext.defaultParallelism), (400, 40)):
+        assert forest.materialize(spark.range(rows)).rdd.getNumPartitions() == partitions
