@@ -1,16 +1,16 @@
 """Benchmark items that stand in documents, with a few words changed or not.
 
 Both sides are sequences of words (runs of letters and digits, case ignored).
-A random walk copies a window of words, repeating or skipping on by coins that
-depend on the word and the step: two windows a few edits apart fall into step
-again and give nearly the same walk, so edit distance becomes Hamming
-distance.  Windows that agree on a few sampled steps of one of several walks
-are candidates, and each candidate is confirmed by its exact edit distance.
+An item that may differ in ``k`` words is cut into ``k + 1`` pieces.  An edit
+touches one piece at most, so every match holds one of the pieces unchanged.
+Documents are searched for the pieces, and the surroundings of each one found
+are compared with the whole item by edit distance; no match is missed.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,35 +19,21 @@ from pyspark.sql import functions as F
 
 from cashcast.llm.word_arrays import NOT_LETTER, hash_words, mix, text_blocks
 
-#: Window lengths in words; an item takes the longest one that it can fill.
-WINDOWS = (4, 8, 24)
-WALKS = 3
-SAMPLES = 4  # steps of a walk that have to agree
+FEWEST = 4  # words of an item
+LONGEST = 8  # words of a piece that are looked up
 ITEMS_PER_PASS = 50_000
 
-_TOGETHER = 1 << 14
-
 _BETWEEN = NOT_LETTER.copy()
 _BETWEEN[48:58] = False
 
 
-def _walk_keys(words: np.ndarray, starts: np.ndarray, window: int, walk: int) -> np.ndarray:
-    """Hash of the sampled steps of one random walk from each start; ``words`` must go on for ``window`` words."""
-    steps = window * 3 // 2
-    sampled = set(np.random.default_rng([window, walk]).choice(steps, min(SAMPLES, steps), replace=False).tolist())
-    if len(starts) > _TOGETHER:  # a few at a time stay in the processor's cache
-        parts = [starts[i : i + _TOGETHER] for i in range(0, len(starts), _TOGETHER)]
-        return np.concatenate([_walk_keys(words, part, window, walk) for part in parts])
-    keys = np.full(len(starts), window * 31 + walk, np.uint64)
-    at, last = starts.copy(), starts + (window - 1)
-    for step in range(max(sampled) + 1):
-        word = words[at]
-        if step in sampled:
-            keys = (keys ^ word) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(29)
-        at += ((word >> np.uint64((step + 21 * walk) % 64)) & np.uint64(1)).astype(np.int64)
-        np.minimum(at, last, out=at)
-    return mix(keys)
+def _runs(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length up to ``longest``, with the hashes of the runs of so many words from every start."""
+    keys = words.copy()
+    for size in range(1, min(longest, len(words)) + 1):
+        if size > 1:
+            keys = keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[size - 1 :]
+        yield size, mix(keys)
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -62,7 +48,7 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class _Index:
-    """Walk keys of the windows of some benchmark items."""
+    """Hashes of the pieces of some benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]], share: float):
         self.ids, self.words, self.distinct, self.limits = [], [], [], []
@@ -71,62 +57,76 @@ class _Index:
         for row, offsets, data in text_blocks(column):
             rows, _, _, hashes = hash_words(offsets, data, _BETWEEN)
             bounds = np.searchsorted(rows, np.arange(len(offsets)))
-            for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                window = max((w for w in WINDOWS if w <= b - a), default=0)
-                if not window:
+            runs = dict(_runs(hashes, LONGEST))
+            for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
+                if b - a < FEWEST:
                     continue
                 number = len(self.ids)
+                limit = int(share * (b - a))
                 self.ids.append(items[row + i][0])
                 self.words.append(hashes[a:b])
                 self.distinct.append(frozenset(hashes[a:b].tolist()))
-                self.limits.append(int(share * (b - a)))
-                at = np.unique(np.append(np.arange(0, b - a - window, max(1, window // 2)), b - a - window))
-                for walk in range(WALKS):
-                    for key, place in zip(_walk_keys(hashes[a:b], at, window, walk).tolist(), at.tolist()):
-                        found[window, walk].append((key, number, place))
+                self.limits.append(limit)
+                cuts = [(b - a) * piece // (limit + 1) for piece in range(limit + 2)]
+                for place, end in zip(cuts, cuts[1:]):
+                    size = min(end - place, LONGEST)
+                    found[size].append((int(runs[size][a + place]), number, place))
         self.tables = {}
-        for which, rows in found.items():
+        for size, rows in found.items():
             rows.sort()
             keys = np.array([r[0] for r in rows], np.uint64)
             maybe = np.zeros(1 << 20, bool)
             maybe[keys >> np.uint64(44)] = True
-            self.tables[which] = keys, [r[1:] for r in rows], maybe
+            self.tables[size] = keys, np.array([r[1:] for r in rows], np.int64), maybe
+
+    def _places(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Distinct ``(row, item number, first word)`` where an item would begin by one of its pieces, sorted."""
+        found = [np.zeros(0, np.int64)]
+        longest = max(map(len, self.words), default=0)
+        span = len(words) + longest  # an item can begin before the first word
+        for size, own in _runs(words, max(self.tables, default=0)):
+            if size not in self.tables:
+                continue
+            keys, owners, maybe = self.tables[size]
+            hits = np.flatnonzero(maybe[own >> np.uint64(44)])
+            low, high = np.searchsorted(keys, own[hits]), np.searchsorted(keys, own[hits], "right")
+            n = high - low
+            at = np.repeat(hits, n)
+            number, place = owners[np.arange(len(at)) + np.repeat(low - np.cumsum(n) + n, n)].T
+            row = np.searchsorted(bounds, at, "right") - 1
+            found.append(np.unique((row * len(self.ids) + number) * span + at - place + longest))
+        which, begin = np.divmod(np.unique(np.concatenate(found)), max(1, span))
+        return np.stack([*np.divmod(which, max(1, len(self.ids))), begin - longest], 1)
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item number, first word, end word and edits of the best match of each item in each text."""
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        tried = set()
-        padded = np.append(words, np.zeros(max(WINDOWS), np.uint64))
-        starts = np.arange(len(words))
-        for (window, walk), (keys, owners, maybe) in self.tables.items():
-            own = _walk_keys(padded, starts, window, walk)
-            hits = np.flatnonzero(maybe[own >> np.uint64(44)])
-            low, high = np.searchsorted(keys, own[hits]), np.searchsorted(keys, own[hits], "right")
-            for at, a, b in zip(hits[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
-                row = int(np.searchsorted(bounds, at, "right")) - 1
-                for number, place in owners[a:b]:
-                    begin = at - place
-                    known = best.get((row, number))
-                    if (number, begin) in tried or (known and known[0] == 0 and known[1] <= begin):
-                        continue
-                    tried.add((number, begin))
-                    item, limit = self.words[number], self.limits[number]
-                    if begin >= bounds[row] and begin + len(item) <= bounds[row + 1] and (words[begin : begin + len(item)] == item).all():
-                        match = 0, begin, begin + len(item)
-                    else:
-                        first = max(begin - limit, int(bounds[row]))
-                        part = words[first : min(begin + len(item) + limit, int(bounds[row + 1]))]
-                        if len(self.distinct[number].difference(part.tolist())) > limit:
-                            continue  # each word that is missing costs an edit
-                        edits, end = edit_distance(item, part)
-                        if edits > limit:
-                            continue
-                        # The same search from the end backwards finds where the stretch begins.
-                        _, size = edit_distance(item[::-1], part[:end][::-1])
-                        match = edits, first + end - size, first + end
-                    best[row, number] = min(match, best.get((row, number), match))
-        for (row, number), (edits, begin, end) in sorted(best.items()):
-            yield row, number, begin, end, edits
+        for (row, number), group in groupby(self._places(words, bounds).tolist(), lambda p: (p[0], p[1])):
+            match = self._best(words, int(bounds[row]), int(bounds[row + 1]), number, [begin for *_, begin in group])
+            if match:
+                edits, begin, end = match
+                yield row, number, begin, end, edits
+
+    def _best(self, words: np.ndarray, low: int, high: int, number: int, begins: list[int]) -> tuple[int, int, int] | None:
+        """Edits, first and end word of the best match near ``begins`` in one text, the words from ``low`` to ``high``."""
+        item, limit = self.words[number], self.limits[number]
+        stretches: list[list[int]] = []
+        for begin in begins:
+            first, last = max(begin - limit, low), min(begin + len(item) + limit, high)
+            if stretches and first <= stretches[-1][1]:
+                stretches[-1][1] = last
+            else:
+                stretches.append([first, last])
+        best = None
+        for first, last in stretches:
+            part = words[first:last]
+            if len(self.distinct[number].difference(part.tolist())) > limit:
+                continue  # each word that is missing costs an edit
+            edits, end = edit_distance(item, part)
+            if edits <= limit and (best is None or edits < best[0]):
+                # The same search from the end backwards finds where the stretch begins.
+                _, size = edit_distance(item[::-1], part[max(0, end - len(item) - limit) : end][::-1])
+                best = edits, first + end - size, first + end
+        return best
 
 
 def _passes(benchmark: DataFrame, max_edits: float) -> Iterator[_Index]:

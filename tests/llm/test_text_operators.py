@@ -77,6 +77,20 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [900, 901, 902] and left.columns == docs.columns
 
 
+@pytest.mark.parametrize("length", [5, 8, 10, 24, 30, 40, 60])
+def test_benchmark_items_of_any_length_are_found_at_the_most_edits(spark, length):
+    rng = random.Random(length)
+    items = [(i, " ".join(words(rng, length))) for i in range(100)]
+    rows = []
+    for i, text in items:
+        w = text.split()
+        for at in rng.sample(range(length), length // 5):
+            w[at] = "changed"
+        rows.append((i, " ".join([*words(rng, 20), *w, *words(rng, 20)]), "a"))
+    found = decontamination.benchmark_matches(table(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(i, i) for i, _ in items} <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
+
+
 def test_edit_distance_matches_plain_version():
     rng = random.Random(1)
 
