@@ -1,6 +1,7 @@
 """Benchmark items that stand in documents, with a few words changed or not.
 
 Both sides are sequences of words (runs of letters and digits, case ignored).
+In scripts without spaces between words each character counts as a word.
 An item that may differ in ``k`` words is cut into ``k + 1`` pieces.  An edit
 touches one piece at most, so every match holds one of the pieces unchanged.
 Documents are searched for the pieces, and the surroundings of each one found
@@ -19,12 +20,33 @@ from pyspark.sql import functions as F
 
 from cashcast.llm.word_arrays import NOT_LETTER, hash_words, mix, text_blocks
 
-FEWEST = 4  # words of an item
 LONGEST = 8  # words of a piece that are looked up
 ITEMS_PER_PASS = 50_000
 
 _BETWEEN = NOT_LETTER.copy()
 _BETWEEN[48:58] = False
+#: Thai to Myanmar, Khmer, kana and ideographs, ideographs for compatibility, narrow kana.
+_UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x31A0, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F))
+#: Punctuation: general, of ideographs, and wide.
+_MARKS = ((0x2000, 0x206F), (0x3000, 0x3004), (0x3008, 0x3020), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
+
+
+def _within(codes: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.any([(codes >= low) & (codes <= high) for low, high in ranges], axis=0)
+
+
+def _words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first byte, end byte and hash of each word of a block."""
+    at = np.flatnonzero((data >= 0xE0) & (data < 0xF0))  # characters of three bytes
+    codes = (data[at].astype(np.int32) & 15) << 12 | (data[at + 1].astype(np.int32) & 63) << 6 | data[at + 2] & 63
+    marks, alone = at[_within(codes, _MARKS)], at[_within(codes, _UNSPACED)]
+    if len(marks):
+        data = data.copy()
+        for byte in range(3):
+            data[marks + byte] = 32
+    rare = np.flatnonzero(data == 0xF0)
+    rare = rare[data[rare + 1] >= 0xA0]  # further ideographs, of four bytes
+    return hash_words(offsets, data, _BETWEEN, np.concatenate([alone, alone + 3, rare, rare + 4]))
 
 
 def _runs(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -55,11 +77,11 @@ class _Index:
         found = defaultdict(list)
         column = pa.array([t for _, t in items], pa.string())
         for row, offsets, data in text_blocks(column):
-            rows, _, _, hashes = hash_words(offsets, data, _BETWEEN)
+            rows, _, _, hashes = _words(offsets, data)
             bounds = np.searchsorted(rows, np.arange(len(offsets)))
             runs = dict(_runs(hashes, LONGEST))
             for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
-                if b - a < FEWEST:
+                if a == b:
                     continue
                 number = len(self.ids)
                 limit = int(share * (b - a))
@@ -143,7 +165,7 @@ def _passes(benchmark: DataFrame, max_edits: float) -> Iterator[_Index]:
 def _found(index: _Index, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
     """Row, item id, first and end character, and edits of the matches in ``texts``."""
     for row, offsets, data in text_blocks(texts):
-        rows, starts, ends, words = hash_words(offsets, data, _BETWEEN)
+        rows, starts, ends, words = _words(offsets, data)
         bounds = np.searchsorted(rows, np.arange(len(offsets)))
         for own, number, begin, end, edits in index.matches(words, bounds):
             a, b, c = offsets[own], starts[begin], ends[end - 1]
@@ -157,9 +179,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_edits: float =
     An item matches where a stretch of the document differs from it in at most
     ``max_edits`` of its words.  Returns one row per document and item, for the
     best match (the first of equal ones): ``doc_id``, ``item_id``, ``start``
-    and ``end`` in characters, ``edits``.  Null and empty texts match nothing;
-    items of fewer than four words say too little and are left out.  Repeated
-    rows of documents give repeated rows.
+    and ``end`` in characters, ``edits``.  Null texts and texts without words
+    match nothing; items too short for an edit match word for word, even those
+    of a single word.  Repeated rows of documents give repeated rows.
 
     The documents are read once for every ``ITEMS_PER_PASS`` items.
     """

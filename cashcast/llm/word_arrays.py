@@ -67,15 +67,17 @@ def text_blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[in
         row = end
 
 
-def hash_words(offsets: np.ndarray, data: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(offsets: np.ndarray, data: np.ndarray, between: np.ndarray = _SPACE, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, first byte, end byte and 64-bit hash of each word of a block.
 
-    ``between`` marks the bytes that separate words.
+    ``between`` marks the bytes that separate words; words also end at the
+    byte places ``cuts``.
     """
     n = len(data)
     inside = np.zeros(n + 2, bool)
     np.logical_not(between[data], out=inside[1:-1])
-    cut = offsets[(offsets > 0) & (offsets < n)]
+    cut = offsets if cuts is None else np.concatenate([offsets, cuts])
+    cut = cut[(cut > 0) & (cut < n)]
     first = inside[1:-1] & ~inside[:-2]
     first[cut] = inside[cut + 1]
     last = inside[1:-1] & ~inside[2:]

@@ -91,6 +91,17 @@ def test_benchmark_items_of_any_length_are_found_at_the_most_edits(spark, length
     assert {(i, i) for i, _ in items} <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
 
 
+def test_short_benchmark_items_and_scripts_without_spaces(spark):
+    items = [(1, "Blue whale"), (2, "天空为什么是蓝色的？"), (3, "ท้องฟ้าสีคราม"), (4, "𠀀𠀁𠀂"), (5, "?!")]
+    rows = [
+        (1, "the blue, whale sings", "a"), (2, "有人问：“天空为什么是红色的”，没人回答。", "a"), (3, "เมื่อวานท้องฟ้าสีครามมาก", "a"),
+        (4, "x𠀀𠀁𠀂𠀃", "a"), (5, "blue old whale 天空 ?!", "a"),
+    ]
+    docs, benchmark = table(spark, rows), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["edits"], rows[r["doc_id"] - 1][1][r["start"] : r["end"]]) for r in decontamination.benchmark_matches(docs, benchmark).collect()}
+    assert found == {(1, 1, 0, "blue, whale"), (2, 2, 1, "天空为什么是红色的"), (3, 3, 0, "ท้องฟ้าสีคราม"), (4, 4, 0, "𠀀𠀁𠀂")}
+
+
 def test_edit_distance_matches_plain_version():
     rng = random.Random(1)
 
