@@ -26,9 +26,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one row of each document."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates, and one row of each document.
+
+    Rows are one document where both ``doc_id`` and ``text`` agree, nulls
+    included.  Different texts under one id, or without an id, are documents of
+    their own and stay unless they are near-duplicates.
+    """
+    digest = F.xxhash64("text")
+    shared = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+    shared = Workspace(spark, "shared-ids").save(shared.where("low <> high").select("doc_id", F.lit(True).alias("_shared")), "ids")
+    # Keys made from id and text lie above all usual ids, so that a group rather keeps a document with an id of its own.
+    made = F.shiftrightunsigned(F.xxhash64(F.lit("document"), "doc_id", "text"), 2) + F.lit(1 << 62)
+    own = F.when(F.col("_shared").isNull(), F.col("doc_id").cast("long"))
+    keyed = docs.join(shared, "doc_id", "left").select(*docs.columns, F.coalesce(own, made).alias("_key"))
+    kept = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

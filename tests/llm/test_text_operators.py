@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cashcast.llm import decontamination, kd_shards, language_id, near_dedup, personal_data, quality, toxicity
 from cashcast.llm import sentencepiece_scan as scan
 from cashcast.llm.segmentation import Vocabulary
@@ -58,6 +59,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (root[i] == i) for i, r in got.items())
 
 
+def test_rows_without_an_id_of_their_own_stay(spark):
+    rng = random.Random(4)
+    a, b, c, d, e, f = (" ".join(words(rng, 30)) for _ in range(6))
+    rows = [(1, a, "a"), (1, a, "a"), (2, b, "a"), (2, c, "a"), (None, d, "a"), (None, d, "a"), (None, e, "a"), (None, a, "a"), (None, None, "a"), (3, f, "a"), (4, f, "a"), (42, None, "a")]
+    docs = table(spark, rows)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    got = sorted(((r["doc_id"], r["text"]) for r in left.collect()), key=str)
+    assert got == sorted([(1, a), (2, b), (2, c), (None, d), (None, e), (None, None), (3, f), (42, None)], key=str)
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(2)
     items = [(i, " ".join(words(rng, 30))) for i in range(40)]
