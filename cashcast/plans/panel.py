@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.operators import batches, cleaning, daily, features
+from cashcast.operators import batches, cleaning, daily, features, history
 from cashcast.sources import sinks, tables
 
 
@@ -85,6 +85,16 @@ def past_only_feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.past_only_features(machine_panel(spark, source_dir))
 
 
+def cash_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals of each machine-day at every moment since its first load."""
+    return history.daily_cash_versions(tables.transactions(spark, source_dir))
+
+
+def as_known_feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past-only features from what had been loaded when each day began."""
+    return history.as_known_features(tables.transactions(spark, source_dir), machine_panel(spark, source_dir))
+
+
 def current_batch_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lazy current version of every batch."""
     return batches.current_batches(tables.transactions(spark, source_dir))
