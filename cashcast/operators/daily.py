@@ -11,7 +11,7 @@ transaction rows; the inflated totals of a sum over joined rows are available on
 versions only, keyed by machine number so every id spelling merges.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashcast.functions import decimal_text, machine_number, nan_to_null, valid_amount
@@ -204,6 +204,34 @@ def daily_cash_from_batches(cur: DataFrame) -> DataFrame:
     )
 
 
+# Sums that machine-days are kept by where batches come and go; they can be added up in any order.
+CHANGE_SUMS = ["batches", "cash", "amounts", "trxs", "counts"]
+
+
+def signed_sums() -> list[Column]:
+    """Sums over batches that arrive (``sign`` 1), leave (-1) or are only mentioned (0).
+
+    Money comes in whole units, so adding and taking away leaves exact sums.
+    """
+    amount, trxs, sign = F.when(valid_amount("amount"), F.col("amount")), F.col("number_of_trxs"), F.col("sign")
+    return [
+        F.sum(sign).alias("batches"),
+        F.sum(sign * F.coalesce(amount, F.lit(0.0))).alias("cash"),
+        F.sum(F.when(amount.isNotNull(), sign).otherwise(0)).alias("amounts"),
+        F.sum(sign * F.coalesce(trxs, F.lit(0))).alias("trxs"),
+        F.sum(F.when(trxs.isNotNull(), sign).otherwise(0)).alias("counts"),
+    ]
+
+
+def totals_of_sums() -> list[Column]:
+    """The panel's totals from added-up ``CHANGE_SUMS``: null where no value is left."""
+    return [
+        F.col("batches").cast("bigint").alias("batches"),
+        F.when(F.col("amounts") > 0, F.col("cash")).alias("cash_out"),
+        F.when(F.col("counts") > 0, F.col("trxs")).cast("bigint").alias("transactions"),
+    ]
+
+
 MACHINE_DAILY_CASH_SQL = f"""
 WITH cur AS ({CURRENT_BATCHES_SQL})
 SELECT {machine_number_sql('atm_id')} AS atm_number, date,

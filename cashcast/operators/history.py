@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cashcast.functions import machine_number, valid_amount
 from cashcast.functions.sqltext import is_weekend_sql, machine_number_sql, valid_amount_sql, weekday_sql
-from cashcast.operators.daily import MACHINE_DAILY_CASH_SQL
+from cashcast.operators.daily import CHANGE_SUMS, MACHINE_DAILY_CASH_SQL, signed_sums, totals_of_sums
 from cashcast.operators.features import calendar_columns
 
 
@@ -47,31 +47,16 @@ def daily_cash_versions(tx: DataFrame) -> DataFrame:
     """Totals of every machine-day for each period in which its batches stayed the same.
 
     ``valid_to`` is null while a period lasts.  A machine-day whose last batch
-    moved elsewhere has no row until it gets one again.  Money comes in whole
-    units, so adding and taking away amounts leaves exact sums.
+    moved elsewhere has no row until it gets one again.
     """
     periods = batch_periods(tx)
     ends = F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign")))
     events = periods.select("atm_number", "date", "amount", "number_of_trxs", F.inline(ends)).where(F.col("at").isNotNull())
-    changes = events.groupBy("atm_number", "date", "at").agg(
-        F.sum("sign").alias("batches"),
-        F.sum(F.col("sign") * F.coalesce("amount", F.lit(0.0))).alias("cash"),
-        F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)).alias("amounts"),
-        F.sum(F.col("sign") * F.coalesce("number_of_trxs", F.lit(0))).alias("trxs"),
-        F.sum(F.when(F.col("number_of_trxs").isNotNull(), F.col("sign")).otherwise(0)).alias("counts"),
-    )
+    changes = events.groupBy("atm_number", "date", "at").agg(*signed_sums())
     w = Window.partitionBy("atm_number", "date").orderBy("at")
-    totals = {c: F.sum(c).over(w) for c in ("batches", "cash", "amounts", "trxs", "counts")}
-    states = changes.select("atm_number", "date", F.col("at").alias("valid_from"), F.lead("at").over(w).alias("valid_to"), *[t.alias(c) for c, t in totals.items()])
-    return states.where("batches > 0").select(
-        "atm_number",
-        "date",
-        "valid_from",
-        "valid_to",
-        F.col("batches").cast("bigint").alias("batches"),
-        F.when(F.col("amounts") > 0, F.col("cash")).alias("cash_out"),
-        F.when(F.col("counts") > 0, F.col("trxs")).cast("bigint").alias("transactions"),
-    )
+    sums = [F.sum(c).over(w).alias(c) for c in CHANGE_SUMS]
+    states = changes.select("atm_number", "date", F.col("at").alias("valid_from"), F.lead("at").over(w).alias("valid_to"), *sums)
+    return states.where("batches > 0").select("atm_number", "date", "valid_from", "valid_to", *totals_of_sums())
 
 
 _FORGET, _LEARN, _ASK = range(3)

@@ -1,144 +1,141 @@
-"""Incremental maintenance of the batch table and the daily machine panel.
-
-Both tables are partitioned by month of the business date.  A load is
-merged into the batch table (latest loaded_at per batch_id wins); the
-machine-days it touches -- those of its new versions and of the versions
-they replace -- are recomputed from the batch table and replaced in the
-panel.  Each step reads and rewrites only the months that hold touched
-rows, so the cost of a load follows the load, not the history.
+"""Batch versions and daily totals that take small loads without rewriting anything.
+
+Every load appends two small tables: the batch versions that are new, and by
+how much they change the machine-days they belong to (or belonged to before).
+Reading adds the pieces up.  Now and then pieces are merged into larger ones, so
+that their number grows with the logarithm of the loads.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.functions import machine_number
 from cashcast.operators.batches import BATCH_COLUMNS, current_batches
-from cashcast.operators.daily import daily_cash_from_batches
+from cashcast.operators.daily import CHANGE_SUMS, signed_sums, totals_of_sums
 from cashcast.sources import sinks
 
 PANEL_COLUMNS = ["atm_number", "date", "batches", "cash_out", "transactions"]
+BATCH_SCHEMA = "batch_id bigint, date date, atm_id string, amount double, number_of_trxs bigint, loaded_at timestamp_ntz"
+_VERSION = "date: date, atm_id: string, amount: double, number_of_trxs: bigint, loaded_at: timestamp_ntz"
+_SCHEMAS = {
+    "batches": f"{BATCH_SCHEMA}, replaced struct<{_VERSION}>",
+    "days": "atm_number bigint, date date, batches bigint, cash double, amounts bigint, trxs bigint, counts bigint",
+}
+# Pieces of equal size that are merged into one.
+MERGE_WIDTH = 10
+# Earlier versions are looked for only in these ranges of ids, as long as a load touches few of them.
+ID_RANGE = 100_000
+MAX_RANGES = 200
 
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", F.trunc("date", "month"))
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    sinks.shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _piece(first: int, last: int) -> str:
+    return f"{first:08d}-{last:08d}"
 
 
 @dataclass
-class BatchMerge:
-    """What a load changed: versions it replaced and versions it brought."""
-
-    replaced: DataFrame
-    added: DataFrame
-    load_days: DataFrame
-    noted_days: DataFrame | None = None
-
-    def touched_days(self) -> DataFrame:
-        """Machine-days (atm_number, date, month) of every loaded row and of
-        every version a load replaced."""
-        if self.noted_days is not None:
-            return self.noted_days
-        both = self.replaced.select("atm_id", "date").unionByName(self.load_days)
-        keyed = both.select(machine_number("atm_id").alias("atm_number"), "date").where(
-            F.col("atm_number").isNotNull() & F.col("date").isNotNull()
-        )
-        return _with_month(keyed.distinct())
-
-    def touched_machines(self) -> DataFrame:
-        return self.touched_days().select("atm_number").distinct()
-
-
-def _noted(merge: BatchMerge, path: str | None) -> BatchMerge:
-    """Store the touched machine-days, or take those an earlier try stored."""
-    if path is None:
-        return merge
-    days = merge.touched_days()
-    if not sinks.table_exists(days.sparkSession, f"{path}/_SUCCESS"):
-        days.write.mode("overwrite").parquet(path)
-    return replace(merge, noted_days=sinks.read_stored(days.sparkSession, path, days))
-
-
-def merge_loads(batch_path: str, loads: DataFrame, note_path: str | None = None) -> BatchMerge:
-    """Merge transaction loads into the batch table at ``batch_path``.
-
-    A new batch_id is inserted, a later loaded_at replaces the stored row,
-    an equal or earlier one changes nothing -- so replaying a load is a
-    no-op and loads may be merged in any grouping.
-
-    Once the batch table is written, the versions it replaced are gone.  With
-    ``note_path``, a folder for this load alone, the machine-days to refresh
-    are stored there first, so that a repeat after a stop refreshes them too.
+class CashLedger:
+    """The stored loads of one transaction feed below ``path``.
+
+    A load has a number and counts once both of its tables are complete.
+    Repeating a number that counts changes nothing; one that was stopped on the
+    way is written anew.  Pieces that a merge replaced stay for running readers.
+    Without ``daily``, only batch versions are kept.
     """
-    spark = loads.sparkSession
-    incoming = _materialize(current_batches(loads))
-    load_days = _materialize(loads.select("atm_id", "date").distinct())
-    if not sinks.table_exists(spark, batch_path):
-        merge = _noted(BatchMerge(incoming.limit(0), incoming, load_days), note_path)
-        _with_month(incoming).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            "month"
-        ).parquet(batch_path)
-        return merge
-    stored = _stored_batches(spark, batch_path)
-    ids = incoming.select("batch_id")
-    # Locate earlier versions from two columns only, then read whole rows from
-    # just the months that hold them: a load of new batches reads no history.
-    hits = stored.select("batch_id", "month").join(ids, "batch_id", "left_semi")
-    prior = stored.where(sinks.partition_filter(hits, "month")).join(ids, "batch_id", "left_semi")
-    prior = _materialize(prior.select(*BATCH_COLUMNS))
-    winners = current_batches(prior.unionByName(incoming))
-    added = _materialize(winners.join(prior.select("batch_id", "loaded_at"), ["batch_id", "loaded_at"], "left_anti"))
-    replaced = prior.join(added.select("batch_id"), "batch_id", "left_semi")
-    touched = _with_month(replaced).select("batch_id", "month").unionByName(_with_month(added).select("batch_id", "month"))
-    merge = _noted(BatchMerge(replaced, added, load_days), note_path)
-    sinks.replace_keys(batch_path, touched, _with_month(added), ["batch_id"], "month")
-    return merge
-
-
-def refresh_panel(panel_path: str, batch_path: str, touched_days: DataFrame) -> DataFrame:
-    """Recompute the touched machine-days from the batch table and replace them
-    in the panel; returns the recomputed rows (a day without usable batches
-    has no row and disappears from the panel)."""
-    spark = touched_days.sparkSession
-    stored = _stored_batches(spark, batch_path)
-    cand = stored.where(sinks.partition_filter(touched_days, "month")).withColumn("atm_number", machine_number("atm_id"))
-    cand = cand.join(touched_days.select("atm_number", "date"), ["atm_number", "date"], "left_semi")
-    rows = _materialize(_with_month(daily_cash_from_batches(cand)).select(*PANEL_COLUMNS, "month"))
-    sinks.replace_keys(panel_path, touched_days, rows, ["atm_number", "date"], "month")
-    return rows
-
-
-def read_panel(spark, panel_path: str) -> DataFrame:
-    return spark.read.parquet(panel_path).select(*PANEL_COLUMNS)
-
-
-def _batch_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [
-            T.StructField("batch_id", T.LongType()),
-            T.StructField("date", T.DateType()),
-            T.StructField("atm_id", T.StringType()),
-            T.StructField("amount", T.DoubleType()),
-            T.StructField("number_of_trxs", T.LongType()),
-            T.StructField("loaded_at", T.TimestampNTZType()),
-        ]
-    )
-
-
-def _stored_batches(spark, batch_path: str) -> DataFrame:
-    from pyspark.sql import types as T
-
-    schema = T.StructType(_batch_schema().fields + [T.StructField("month", T.DateType())])
-    return spark.read.schema(schema).parquet(batch_path)
-
-
-def read_batches(spark, batch_path: str) -> DataFrame:
-    """The current batch versions held in a batch table."""
-    return _stored_batches(spark, batch_path).select(*BATCH_COLUMNS)
+
+    spark: SparkSession
+    path: str
+    daily: bool = True
+
+    def _pieces(self) -> list[tuple[int, int]]:
+        """First and last load of the finished pieces that hold every load once; the longest are preferred."""
+        names = sinks.finished_tables(self.spark, f"{self.path}/{'days' if self.daily else 'batches'}")
+        spans = sorted((tuple(map(int, name.split("-"))) for name in names), key=lambda span: (span[0], -span[1]))
+        chosen: list[tuple[int, int]] = []
+        for span in spans:
+            if not chosen or span[0] > chosen[-1][1]:
+                chosen.append(span)
+        return chosen
+
+    def _read(self, table: str, pieces: list[tuple[int, int]]) -> DataFrame:
+        if not pieces:
+            return self.spark.createDataFrame([], _SCHEMAS[table])
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(*[f"{self.path}/{table}/{_piece(*span)}" for span in pieces])
+
+    def _write(self, table: str, span: tuple[int, int], rows: DataFrame, key: str) -> None:
+        # Sorted files let a later lookup skip what lies outside its keys.
+        rows.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(f"{self.path}/{table}/{_piece(*span)}")
+
+    def apply(self, loads: DataFrame, number: int | None = None) -> int:
+        """Add transaction loads; returns their number, by default the next one.
+
+        Of each batch the load with the greatest ``loaded_at`` counts, whichever
+        order loads arrive in.
+        """
+        pieces = self._pieces()
+        following = pieces[-1][1] + 1 if pieces else 0
+        number = following if number is None else number
+        if number < following:
+            return number
+        span = (number, number)
+        self._write("batches", span, self._new_versions(loads, pieces), "batch_id")
+        if self.daily:
+            self._write("days", span, self._day_changes(self._read("batches", [span]), loads), "date")
+        width = MERGE_WIDTH
+        while (number + 1) % width == 0:
+            self.merge(number + 1 - width, number)
+            width *= MERGE_WIDTH
+        return number
+
+    def _new_versions(self, loads: DataFrame, pieces: list[tuple[int, int]]) -> DataFrame:
+        """Versions later than all stored ones of their batch, each with the one it replaces."""
+        incoming = current_batches(loads)
+        if not pieces:
+            return incoming.withColumn("replaced", F.lit(None).cast(f"struct<{_VERSION}>"))
+        stored = self._read("batches", pieces)
+        touched = incoming.where("batch_id IS NOT NULL").select(F.expr(f"batch_id div {ID_RANGE}").alias("r")).distinct().limit(MAX_RANGES + 1).collect()
+        if len(touched) <= MAX_RANGES:
+            near = F.lit(False)
+            for (r,) in touched:
+                near = near | F.col("batch_id").between((r - (r <= 0)) * ID_RANGE, (r + 1) * ID_RANGE)
+            stored = stored.where(near)
+        payload = [c for c in BATCH_COLUMNS if c != "batch_id"]
+        held = current_batches(stored.join(incoming.select("batch_id"), "batch_id", "left_semi"))
+        held = held.select("batch_id", F.struct(*payload).alias("replaced"))
+        joined = incoming.join(held, "batch_id", "left")
+        return joined.where(F.col("replaced").isNull() | (F.col("loaded_at") > F.col("replaced.loaded_at")))
+
+    def _day_changes(self, versions: DataFrame, loads: DataFrame) -> DataFrame:
+        """What new versions add to machine-days and take from them; days of loads without effect appear with zeros."""
+        fields = ["date", "atm_id", "amount", "number_of_trxs"]
+        came = versions.select(*fields, F.lit(1).alias("sign"))
+        left = versions.where("replaced IS NOT NULL").select(*[F.col(f"replaced.{c}").alias(c) for c in fields], F.lit(-1).alias("sign"))
+        named = loads.select(*fields, F.lit(0).alias("sign"))
+        moves = came.unionByName(left).unionByName(named).withColumn("atm_number", machine_number("atm_id"))
+        return moves.where("atm_number IS NOT NULL AND date IS NOT NULL").groupBy("atm_number", "date").agg(*signed_sums())
+
+    def merge(self, first: int, last: int) -> None:
+        """Merge the pieces of loads ``first`` to ``last`` into one."""
+        pieces = [span for span in self._pieces() if first <= span[0] and span[1] <= last]
+        if len(pieces) < 2:
+            return
+        batches = current_batches(self._read("batches", pieces)).withColumn("replaced", F.lit(None).cast(f"struct<{_VERSION}>"))
+        self._write("batches", (first, last), batches, "batch_id")
+        if self.daily:
+            self._write("days", (first, last), self._summed_days(pieces), "date")
+
+    def _summed_days(self, pieces: list[tuple[int, int]]) -> DataFrame:
+        return self._read("days", pieces).groupBy("atm_number", "date").agg(*[F.sum(c).alias(c) for c in CHANGE_SUMS])
+
+    def batches(self) -> DataFrame:
+        """The current version of every batch."""
+        return current_batches(self._read("batches", self._pieces()))
+
+    def panel(self) -> DataFrame:
+        """Daily totals of the current batches; a machine-day whose batches all left has no row."""
+        return self._summed_days(self._pieces()).where("batches > 0").select("atm_number", "date", *totals_of_sums())
+
+    def touched_days(self, number: int) -> DataFrame:
+        """Machine-days ``(atm_number, date)`` that a load's rows, or versions they replaced, belong to."""
+        return self._read("days", [(number, number)]).select("atm_number", "date")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.operators import batches, cleaning, daily, features, history
+from cashcast.operators.incremental import CashLedger
 from cashcast.sources import sinks, tables
 
 
@@ -103,15 +104,12 @@ def current_batch_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_batch_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the transaction loads into the stored batch table keyed by batch_id.
 
-    The table persists between runs: a later loaded_at replaces a stored row,
-    and replaying loads that were already merged changes nothing, so running
-    the job again over the same feed leaves the table as it was.
+    The table persists between runs: a later loaded_at replaces an earlier one,
+    and running the job again over the same feed adds nothing.
     """
-    from cashcast.operators import incremental
-
-    path = sinks.job_dir(spark, source_dir, "batch_table")
-    incremental.merge_loads(path, tables.transactions(spark, source_dir))
-    return incremental.read_batches(spark, path)
+    ledger = CashLedger(spark, sinks.job_dir(spark, source_dir, "batch_ledger"), daily=False)
+    ledger.apply(tables.transactions(spark, source_dir))
+    return ledger.batches()
 
 
 # Default cutoff of the incremental refresh: loads from this moment on are
@@ -120,29 +118,19 @@ REFRESH_CUTOFF = "2024-12-01 00:00:00"
 
 
 def incremental_daily_refresh(spark: SparkSession, source_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
-    """Build the panel from loads before ``cutoff``, then merge the later loads.
+    """Build the panel from loads before ``cutoff``, then add the later loads.
 
-    Only machine-days touched by the later loads (their dates, and the dates
-    of the versions they replace) are recomputed and replaced; untouched
-    months are not rewritten.  The result equals a full rebuild; ``touched``
-    marks the machine-days the merge rewrote.
+    The later loads append changes of the machine-days they touch (their own,
+    and those of the versions they replace) and rewrite nothing.  The result
+    equals a full rebuild; ``touched`` marks the changed machine-days.
     """
-    from cashcast.operators import incremental
-
-    run = sinks.job_dir(spark, source_dir, "incremental_refresh", sinks.run_id())
-    batch_path, panel_path = run + "/batches", run + "/panel"
+    ledger = CashLedger(spark, sinks.job_dir(spark, source_dir, "incremental_refresh", sinks.run_id()))
     tx = tables.transactions(spark, source_dir)
     t = F.to_timestamp_ntz(F.lit(cutoff))
-    first = incremental.merge_loads(batch_path, tx.where(F.col("loaded_at") < t))
-    incremental.refresh_panel(panel_path, batch_path, first.touched_days())
-    second = incremental.merge_loads(batch_path, tx.where(F.col("loaded_at") >= t))
-    touched = second.touched_days()
-    incremental.refresh_panel(panel_path, batch_path, touched)
-    final = incremental.read_panel(spark, panel_path)
-    flags = touched.select("atm_number", "date", F.lit(True).alias("touched"))
-    return final.join(flags, ["atm_number", "date"], "left").select(
-        *incremental.PANEL_COLUMNS, F.coalesce("touched", F.lit(False)).alias("touched")
-    )
+    ledger.apply(tx.where(F.col("loaded_at") < t))
+    later = ledger.apply(tx.where(F.col("loaded_at") >= t))
+    flags = ledger.touched_days(later).withColumn("touched", F.lit(True))
+    return ledger.panel().join(flags, ["atm_number", "date"], "left").withColumn("touched", F.coalesce("touched", F.lit(False)))
 
 
 def _incremental_refresh_sql(cutoff: str) -> str:

@@ -8,7 +8,6 @@ that resume a stream.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashcast.operators import incremental
 from cashcast.sources import sinks, tables
 from cashcast.streaming import landing as landing_stream
 from cashcast.streaming import transactions as tx_stream
@@ -25,18 +24,15 @@ def stream_batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    state = _state(spark, source_dir, "daily_totals")
-    tx_stream.daily_totals_stream(spark, tables.table_path(source_dir, "atm_transactions"), state)
-    path = state + "/panel"
-    if not sinks.table_exists(spark, path):
-        return spark.createDataFrame([], "atm_number bigint, date date, batches bigint, cash_out double, transactions bigint")
-    return incremental.read_panel(spark, path)
+    return tx_stream.daily_totals_stream(
+        spark, tables.table_path(source_dir, "atm_transactions"), _state(spark, source_dir, "daily_totals")
+    )
 
 
 def stream_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    state = _state(spark, source_dir, "daily_totals")
-    tx_stream.daily_totals_stream(spark, tables.table_path(source_dir, "atm_transactions"), state)
-    return tx_stream.read_late_rows(spark, state)
+    return tx_stream.late_rows_stream(
+        spark, tables.table_path(source_dir, "atm_transactions"), _state(spark, source_dir, "late_rows")
+    )
 
 
 def stream_cash_floor_alerts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -96,6 +96,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def finished_tables(spark: SparkSession, path: str) -> list[str]:
+    """Names of the tables below ``path`` that were written to their end."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return sorted(name for name in names if table_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created earlier in the same run."""
     p, fs = _hadoop_path(spark, path)

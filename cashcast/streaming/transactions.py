@@ -1,8 +1,7 @@
 """Streaming jobs over the transaction feed.
 
 State lives in a folder of the caller's choice:
-    batches/      current batch versions (month partitions)
-    panel/        daily totals per machine number and day (month partitions)
+    ledger/       batch versions and the daily totals per machine number and day
     late/         rows that arrived too late to count (one folder per micro-batch)
     alerts/       cash-floor alerts, one per snapshot (partitioned by machine bucket)
     checkpoint/   streaming progress
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cashcast.functions import machine_number
 from cashcast.functions.sqltext import machine_number_sql, valid_amount_sql
-from cashcast.operators import incremental, positions
+from cashcast.operators import positions
+from cashcast.operators.incremental import CashLedger
 from cashcast.sources import sinks
 from cashcast.streaming.feeds import TRANSACTION_SCHEMA, parquet_feed, run_available
 
@@ -23,65 +23,67 @@ from cashcast.streaming.feeds import TRANSACTION_SCHEMA, parquet_feed, run_avail
 LATE_AFTER_DAYS = 8
 # Buckets of the alert table (by machine number).
 ALERT_BUCKETS = 16
+LATE_SCHEMA = "batch_id bigint, loaded_at timestamp_ntz, date date, atm_id string, amount double, delay_days int"
 
 
 def late_flag() -> F.Column:
     return F.col("loaded_at") >= F.date_add("date", LATE_AFTER_DAYS).cast("timestamp_ntz")
 
 
+def ledger(spark: SparkSession, state_dir: str, daily: bool = True) -> CashLedger:
+    """The batch versions and daily totals that a stream keeps in its state folder."""
+    return CashLedger(spark, os.path.join(state_dir, "ledger"), daily)
+
+
 def batch_upsert_stream(spark: SparkSession, feed_path: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Merge the transaction feed into the batch table, micro-batch by micro-batch."""
-    batch_path = os.path.join(state_dir, "batches")
+    kept = ledger(spark, state_dir, daily=False)
 
     def handle(micro: DataFrame, epoch_id: int) -> None:
-        incremental.merge_loads(batch_path, micro)
+        kept.apply(micro, epoch_id)
 
     run_available(parquet_feed(spark, feed_path, TRANSACTION_SCHEMA, max_files), handle, os.path.join(state_dir, "checkpoint"))
-    if not sinks.table_exists(spark, batch_path):
-        return spark.createDataFrame([], TRANSACTION_SCHEMA)
-    return incremental.read_batches(spark, batch_path)
+    return kept.batches()
 
 
-def daily_totals_stream(spark: SparkSession, feed_path: str, state_dir: str, max_files: int | None = None) -> None:
-    """Keep daily totals of on-time rows current; write late rows to a side table.
+def daily_totals_stream(spark: SparkSession, feed_path: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+    """Keep daily totals of the rows that arrive on time, and return them.
 
-    Per micro-batch: late rows (a null date never counts as late) are written
-    to the micro-batch's own folder of the late table, so a replayed
-    micro-batch rewrites the same folder instead of adding copies.  On-time
-    rows with a date and a machine number are merged into the batch table,
-    and the machine-days they touch are recomputed in the panel.
+    Rows without a date or a machine number, and late ones, do not count.
+    """
+    kept = ledger(spark, state_dir)
+    on_time = F.col("date").isNotNull() & machine_number("atm_id").isNotNull() & ~late_flag()
+
+    def handle(micro: DataFrame, epoch_id: int) -> None:
+        kept.apply(micro.where(on_time), epoch_id)
+
+    run_available(parquet_feed(spark, feed_path, TRANSACTION_SCHEMA, max_files), handle, os.path.join(state_dir, "checkpoint"))
+    return kept.panel()
+
+
+def late_rows_stream(spark: SparkSession, feed_path: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+    """Write the rows that :func:`daily_totals_stream` leaves out as late to a table of their own, and return it.
+
+    A null date never counts as late.  A micro-batch has its own folder, which a
+    repeat writes anew instead of adding copies.
     """
-    batch_path = os.path.join(state_dir, "batches")
-    panel_path = os.path.join(state_dir, "panel")
     late_path = os.path.join(state_dir, "late")
 
     def handle(micro: DataFrame, epoch_id: int) -> None:
-        micro = micro.persist()
         late = micro.where(F.col("date").isNotNull() & late_flag())
-        late.select(
-            "batch_id",
-            "loaded_at",
-            "date",
-            "atm_id",
-            "amount",
-            F.datediff(F.to_date("loaded_at"), F.col("date")).cast("int").alias("delay_days"),
-        ).write.mode("overwrite").parquet(os.path.join(late_path, f"epoch={epoch_id}"))
-        on_time = micro.where(
-            F.col("date").isNotNull() & machine_number("atm_id").isNotNull() & ~late_flag()
-        )
-        merged = incremental.merge_loads(batch_path, on_time, os.path.join(state_dir, "touched", f"epoch={epoch_id}"))
-        incremental.refresh_panel(panel_path, batch_path, merged.touched_days())
-        micro.unpersist()
+        delay = F.datediff(F.to_date("loaded_at"), F.col("date")).cast("int").alias("delay_days")
+        late = late.select("batch_id", "loaded_at", "date", "atm_id", "amount", delay)
+        late.write.mode("overwrite").parquet(os.path.join(late_path, f"epoch={epoch_id}"))
 
     run_available(parquet_feed(spark, feed_path, TRANSACTION_SCHEMA, max_files), handle, os.path.join(state_dir, "checkpoint"))
+    return read_late_rows(spark, state_dir)
 
 
 def read_late_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     path = os.path.join(state_dir, "late")
     if not sinks.table_exists(spark, path):
-        schema = "batch_id bigint, loaded_at timestamp_ntz, date date, atm_id string, amount double, delay_days int"
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("epoch")
+        return spark.createDataFrame([], LATE_SCHEMA)
+    return spark.read.schema(LATE_SCHEMA).parquet(path).drop("epoch")
 
 
 def cash_floor_alert_stream(
@@ -89,22 +91,20 @@ def cash_floor_alert_stream(
 ) -> DataFrame:
     """Maintain cash-floor alerts as the feed arrives.
 
-    Per micro-batch the batch table and panel are updated, then the alerts
+    Per micro-batch the ledger takes the new loads, then the alerts
     of every machine the micro-batch touched are recomputed from the panel
     (earlier alerts of those machines are revised or withdrawn) and merged by
     position_id, so each alert is stored once however often it is revised or
     a micro-batch is replayed.
     """
-    batch_path = os.path.join(state_dir, "batches")
-    panel_path = os.path.join(state_dir, "panel")
+    kept = ledger(spark, state_dir)
     alert_path = os.path.join(state_dir, "alerts")
     snaps = positions.snapshots(positions_df).select("position_id", "atm_number")
 
     def handle(micro: DataFrame, epoch_id: int) -> None:
-        merged = incremental.merge_loads(batch_path, micro, os.path.join(state_dir, "touched", f"epoch={epoch_id}"))
-        incremental.refresh_panel(panel_path, batch_path, merged.touched_days())
-        machines = merged.touched_machines()
-        panel = incremental.read_panel(spark, panel_path).join(machines, "atm_number", "left_semi")
+        kept.apply(micro, epoch_id)
+        machines = kept.touched_days(epoch_id).select("atm_number").distinct()
+        panel = kept.panel().join(machines, "atm_number", "left_semi")
         pos = positions_df.withColumn("__n", machine_number("atm_id")).join(
             machines.withColumnRenamed("atm_number", "__n"), "__n", "left_semi"
         ).drop("__n")
@@ -114,12 +114,13 @@ def cash_floor_alert_stream(
         touched = snaps.join(machines, "atm_number", "left_semi").withColumn(
             "bucket", F.pmod(F.xxhash64("atm_number"), F.lit(ALERT_BUCKETS))
         )
-        sinks.replace_keys(alert_path, touched, incremental._materialize(fresh), ["position_id"], "bucket")
+        sinks.replace_keys(alert_path, touched, fresh, ["position_id"], "bucket")
 
     run_available(parquet_feed(spark, feed_path, TRANSACTION_SCHEMA, max_files), handle, os.path.join(state_dir, "checkpoint"))
+    none = positions.cash_floor_breaches(positions_df, kept.panel().limit(0))
     if not sinks.table_exists(spark, alert_path):
-        return positions.cash_floor_breaches(positions_df, positions_df.sparkSession.createDataFrame([], "atm_number bigint, date date, cash_out double"))
-    return spark.read.parquet(alert_path).drop("bucket")
+        return none
+    return spark.read.schema(none.schema).parquet(alert_path).select(none.columns)
 
 
 STREAMING_DAILY_TOTALS_SQL = f"""

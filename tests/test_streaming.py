@@ -7,11 +7,13 @@ import random
 import pyspark.sql.functions as F
 
 from cashcast.functions import machine_number
-from cashcast.operators import batches, daily, incremental, positions
+from cashcast.operators import batches, daily, positions
+from cashcast.operators.incremental import CashLedger
+from cashcast.plans import panel, streams
 from cashcast.sources import landing
 from cashcast.streaming import landing as landing_stream
 from cashcast.streaming import transactions as tx_stream
-from helpers import LINES_SCHEMA, POS_SCHEMA, TX_SCHEMA
+from helpers import LINES_SCHEMA, POS_SCHEMA, TX_SCHEMA, write_tables
 
 
 def _feed_rows(seed=3, n=400):
@@ -55,37 +57,43 @@ def test_batch_upsert_resumes_after_restart(spark, workdir):
     assert _sorted(out) == _sorted(want)
 
 
-def test_replayed_load_changes_nothing(spark, workdir):
+def test_loading_again_changes_nothing(spark, workdir):
     rows = _feed_rows(seed=9, n=150)
-    path = os.path.join(workdir, "batches")
-    load = spark.createDataFrame(rows, TX_SCHEMA)
-    incremental.merge_loads(path, load)
-    before = _sorted(incremental.read_batches(spark, path))
-    incremental.merge_loads(path, load)
-    incremental.merge_loads(path, spark.createDataFrame(rows[:40], TX_SCHEMA))
-    assert _sorted(incremental.read_batches(spark, path)) == before
+    ledger = CashLedger(spark, workdir, daily=False)
+    ledger.apply(spark.createDataFrame(rows, TX_SCHEMA))
+    before = _sorted(ledger.batches())
+    ledger.apply(spark.createDataFrame(rows, TX_SCHEMA))
+    ledger.apply(spark.createDataFrame(rows[:40], TX_SCHEMA))
+    assert _sorted(ledger.batches()) == before
 
 
 def test_daily_totals_and_late_rows_across_restart(spark, workdir):
     rows = _feed_rows(seed=5)
     feed, state = os.path.join(workdir, "feed"), os.path.join(workdir, "state")
+    late_state = os.path.join(workdir, "late-state")
     _write_feed(spark, feed, rows[:250], 4)
     tx_stream.daily_totals_stream(spark, feed, state, max_files=2)
+    tx_stream.late_rows_stream(spark, feed, late_state, max_files=2)
     _write_feed(spark, os.path.join(feed, "later"), rows[250:], 3)
     tx_stream.daily_totals_stream(spark, feed, state, max_files=2)
-    tx_stream.daily_totals_stream(spark, feed, state)  # nothing new: no change
+    got = tx_stream.daily_totals_stream(spark, feed, state)  # nothing new: no change
     all_rows = spark.createDataFrame(rows, TX_SCHEMA)
     late_cond = F.col("loaded_at") >= F.date_add("date", 8).cast("timestamp_ntz")
     # Rows without a machine number are dropped before versions are compared.
     on_time = all_rows.where(F.col("date").isNotNull() & machine_number("atm_id").isNotNull() & ~late_cond)
-    want = daily.machine_daily_cash(on_time)
-    got = incremental.read_panel(spark, os.path.join(state, "panel"))
-    assert _sorted(got) == _sorted(want.select(*incremental.PANEL_COLUMNS))
-    late = tx_stream.read_late_rows(spark, state)
+    assert _sorted(got) == _sorted(daily.machine_daily_cash(on_time).select(got.columns))
+    late = tx_stream.late_rows_stream(spark, feed, late_state)
     assert late.count() == all_rows.where(F.col("date").isNotNull() & late_cond).count()
     assert late.agg(F.min("delay_days")).first()[0] >= 8
 
 
+def test_jobs_accept_an_empty_feed(spark, workdir):
+    empty = {"atm_transactions": spark.createDataFrame([], TX_SCHEMA), "cash_positions": spark.createDataFrame([], POS_SCHEMA)}
+    source = write_tables(spark, os.path.join(workdir, "empty"), empty)
+    for job in (panel.incremental_daily_refresh, panel.upsert_batch_table, streams.stream_daily_totals, streams.stream_late_rows, streams.stream_cash_floor_alerts):
+        assert job(spark, source).count() == 0
+
+
 def test_cash_floor_alerts_equal_batch_result(spark, workdir):
     rows = _feed_rows(seed=8)
     feed, state = os.path.join(workdir, "feed"), os.path.join(workdir, "state")
