@@ -166,7 +166,7 @@ def fit_toxicity(
         return _chosen_features(batches, places, identity_terms)
 
     rows = (
-        labelled.join(sample.select("doc_id").distinct(), "doc_id", "left_semi")
+        labelled.join(F.broadcast(sample.select("doc_id").distinct()), "doc_id", "left_semi")
         .mapInArrow(chosen_features, "toxic int, own array<int>, swapped array<int>")
     )
     n = len(chosen)
@@ -200,10 +200,15 @@ def _fit_weights(rows: pa.Table, n: int, scale: np.ndarray, swap_penalty: float)
     )
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Texts with their label; repeated labels of an id count once, the highest."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, max_labelled: int = 200_000) -> DataFrame:
+    """Texts with their label; repeated labels of an id count once, the highest.
+
+    At most ``max_labelled`` ids are used, those that hash lowest.  Their list is
+    sent to every task, so no text is shuffled.
+    """
     labels = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    return docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
