@@ -7,6 +7,8 @@ that their number grows with the logarithm of the loads.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,10 +98,15 @@ class CashLedger:
         stored = self._read("batches", pieces)
         touched = incoming.where("batch_id IS NOT NULL").select(F.expr(f"batch_id div {ID_RANGE}").alias("r")).distinct().limit(MAX_RANGES + 1).collect()
         if len(touched) <= MAX_RANGES:
-            near = F.lit(False)
-            for (r,) in touched:
-                near = near | F.col("batch_id").between((r - (r <= 0)) * ID_RANGE, (r + 1) * ID_RANGE)
-            stored = stored.where(near)
+            # Division rounds towards zero, so negative ids lie one range lower.
+            bounds: list[list[int]] = []
+            for r in sorted(r for (r,) in touched):
+                if bounds and r - (r <= 0) <= bounds[-1][1]:
+                    bounds[-1][1] = r + 1
+                else:
+                    bounds.append([r - (r <= 0), r + 1])
+            near = [F.col("batch_id").between(low * ID_RANGE, high * ID_RANGE) for low, high in bounds]
+            stored = stored.where(reduce(or_, near, F.lit(False)))
         payload = [c for c in BATCH_COLUMNS if c != "batch_id"]
         held = current_batches(stored.join(incoming.select("batch_id"), "batch_id", "left_semi"))
         held = held.select("batch_id", F.struct(*payload).alias("replaced"))

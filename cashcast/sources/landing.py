@@ -252,14 +252,23 @@ QUARANTINE_LANDING_LINES_SQL = (
 def read_landing_folder(spark, folder: str) -> DataFrame:
     """Read a folder of raw landing files into (file_name, line_no, line) rows.
 
-    Each file is read whole by one task and split into numbered lines (the
-    line break is removed; a trailing carriage return stays for the parser to
-    strip).  Landing drops are individual CSV exports, so a file fits a task;
-    the folder as a whole is read in parallel, one file per task.
+    Large files are read by many tasks, each of which sees one or more splits.  A
+    line's number is its place in its split plus the lines of the file's
+    earlier splits.  Only the line break is removed; a trailing carriage return
+    stays for the parser to strip.  An empty file has no lines.
     """
-    raw = spark.read.text(folder, wholetext=True)
-    files = raw.select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
-    # A final line break ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", "\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    split = ["file_path", "split_start"]
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+        # Ids count up by one within a task, so also within a split.
+        F.monotonically_increasing_id().alias("id"),
+    )
+    # One row per split; adaptive execution broadcasts them while they are few.
+    splits = lines.groupBy(*split).agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    number = F.col("before") + F.col("id") - F.col("first_id") + 1
+    return lines.join(splits, split).select("file_name", number.cast("bigint").alias("line_no"), "line")

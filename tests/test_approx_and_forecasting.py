@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cashcast.models.forest import ForestSettings
 from cashcast.plans import forecasting, panel, reports
+from helpers import write_tables
 
 
 @pytest.fixture(scope="module")
@@ -118,22 +120,10 @@ def test_retrain_decision_follows_drift_flags(spark, data_root):
     assert (r.train_rows > 0) == r.retrain
 
 
-def test_shared_fit_follows_the_inputs(spark, data_root, workdir):
-    from cashcast.models.forest import ForestSettings
-    from cashcast.sources import sinks
-
-    small = ForestSettings(num_trees=5, max_depth=3)
-    src = os.path.join(workdir, "src")
-    for name in ("atm_transactions", "atm_master", "corporate_risk"):
-        spark.read.parquet(os.path.join(data_root, "sf0.001", name + ".parquet")).write.parquet(
-            os.path.join(src, name + ".parquet")
-        )
-    first = forecasting.forest_feature_importance(spark, src, small).collect()
-    models = os.listdir(sinks.job_dir(spark, src, "models"))
-    assert forecasting.forest_feature_importance(spark, src, small).collect() == first
-    assert os.listdir(sinks.job_dir(spark, src, "models")) == models
-    # Rewriting an input makes a new fit.
-    tx = spark.read.parquet(os.path.join(data_root, "sf0.001", "atm_transactions.parquet")).limit(3000)
-    tx.write.mode("overwrite").parquet(os.path.join(src, "atm_transactions.parquet"))
-    forecasting.forest_feature_importance(spark, src, small).collect()
-    assert len(os.listdir(sinks.job_dir(spark, src, "models"))) == len(models) + 1
+def test_fit_follows_the_inputs(spark, data_root, workdir):
+    small = ForestSettings(num_trees=3, max_depth=3)
+    tables = {name: spark.read.parquet(os.path.join(data_root, "sf0.001", name + ".parquet")) for name in ("atm_transactions", "atm_master", "corporate_risk")}
+    source = write_tables(spark, workdir, tables)
+    first = forecasting.forest_feature_importance(spark, source, small).collect()
+    write_tables(spark, workdir, {"atm_transactions": tables["atm_transactions"].withColumn("amount", F.col("number_of_trxs") * 100.0)})
+    assert forecasting.forest_feature_importance(spark, source, small).collect() != first

@@ -169,6 +169,25 @@ def test_read_landing_folder(spark, workdir):
     assert routes == {"Cash_MANAGEMENT.csv": "atm_master", "notes.txt": None}
 
 
+def test_lines_of_split_files_keep_their_numbers(spark, workdir):
+    # Made-up lines for the test.
+    files = {f"trans_{k}.csv": [f"row {i}," + "é" * (i * 7 % 23) + "\r" * (i % 2) for i in range(40 * k)] for k in range(4)}
+    for name, lines in files.items():
+        with open(os.path.join(workdir, name), "w", newline="") as f:
+            f.write("\n".join(lines) + "\n" * (len(lines) % 80 == 0 and len(lines) > 0))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        read = landing.read_landing_folder(spark, workdir)
+        got = sorted(map(tuple, read.collect()))
+        assert spark.read.text(workdir).rdd.getNumPartitions() > 10
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))
+
+
 def test_load_landing_folder(spark, workdir):
     # Made-up CSV drops for the test.
     folder = os.path.join(workdir, "drop")
