@@ -105,6 +105,7 @@ def _similar_pairs(threshold: float):
             probes = np.add.reduceat(probe.astype(np.int64), opens)[group]
             row = 0
             met = np.zeros(len(cell), bool)
+            best, partner = np.full(len(cell), -1, np.int32), np.zeros(len(cell), np.int64)
             done = np.cumsum(probes)
             while row < len(cell):
                 base = done[row - 1] if row else 0
@@ -120,14 +121,18 @@ def _similar_pairs(threshold: float):
                 ok = agree >= floor
                 left, right, agree = left[ok], right[ok], agree[ok]
                 met[left] = met[right] = True
-                # Of one document's partners in a component, the likeliest one stands for all.
-                best = np.lexsort((-agree, part[right], left))
-                same = (left[best][1:] == left[best][:-1]) & (part[right[best]][1:] == part[right[best]][:-1])
-                best = best[np.concatenate((np.ones(min(1, len(best)), bool), ~same))]
-                left, right, agree = left[best], right[best], agree[best]
-                a, b = np.maximum(doc[left], doc[right]), np.minimum(doc[left], doc[right])
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (cell[left], a, b, agree)], names)
+                # Each probe keeps its likeliest partner alone, so a large group gives no more pairs than it has rows.
+                both = probe[right]
+                left, right, agree = np.append(left, right[both]), np.append(right, left[both]), np.append(agree, agree[both])
+                order = np.lexsort((-agree, left))
+                order = order[np.concatenate((np.ones(min(1, len(order)), bool), left[order][1:] != left[order][:-1]))]
+                order = order[agree[order] > best[left[order]]]
+                best[left[order]], partner[left[order]] = agree[order], right[order]
                 row = stop
+            left = np.flatnonzero(best >= 0)
+            right = partner[left]
+            a, b = np.maximum(doc[left], doc[right]), np.minimum(doc[left], doc[right])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (cell[left], a, b, best[left])], names)
             met = np.flatnonzero(met)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(cell[met]), pa.array(doc[met]), pa.nulls(len(met), pa.int64()), pa.array(np.zeros(len(met), np.int32))], names
