@@ -121,9 +121,8 @@ def _similar_pairs(threshold: float):
                 ok = agree >= floor
                 left, right, agree = left[ok], right[ok], agree[ok]
                 met[left] = met[right] = True
-                # Each probe keeps its likeliest partner alone, so a large group gives no more pairs than it has rows.
-                both = probe[right]
-                left, right, agree = np.append(left, right[both]), np.append(right, left[both]), np.append(agree, agree[both])
+                # Each row keeps its likeliest partner alone, so a large group gives no more pairs than it has rows.
+                left, right, agree = np.append(left, right), np.append(right, left), np.append(agree, agree)
                 order = np.lexsort((-agree, left))
                 order = order[np.concatenate((np.ones(min(1, len(order)), bool), left[order][1:] != left[order][:-1]))]
                 order = order[agree[order] > best[left[order]]]
