@@ -6,8 +6,11 @@ two such rows or with a constant column has no defined correlation and gives
 null instead of an error.
 """
 
+from functools import reduce
 from itertools import combinations_with_replacement
+from operator import and_
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,3 +135,46 @@ def _same_day_screen_sql() -> str:
 
 
 COLLINEARITY_SCREEN_SQL = _same_day_screen_sql()
+
+
+# Predictors of which the others leave less than this share of the variance unexplained are dropped.
+REDUNDANT_SHARE = 0.1
+_NOTHING = 1e-9
+
+
+def own_shares(r: np.ndarray) -> np.ndarray:
+    """For each variable of a correlation matrix, the share of its variance that the others do not explain."""
+    out = np.zeros(len(r))
+    for i in range(len(r)):
+        if r[i, i]:
+            others = np.delete(np.arange(len(r)), i)
+            weights = np.linalg.lstsq(r[np.ix_(others, others)], r[others, i], rcond=1e-12)[0] if len(others) else np.zeros(0)
+            out[i] = 1 - r[i, others] @ weights
+    return np.where(out < _NOTHING, 0.0, out)
+
+
+def drop_redundant(df: DataFrame, features: list[str], least_share: float = REDUNDANT_SHARE) -> DataFrame:
+    """Drop predictors that the others together nearly reproduce, the most redundant one first.
+
+    One pass over the rows gives all correlations; what follows works on that
+    small matrix.  ``vif`` is one over a predictor's own share of variance, as it
+    was when it was dropped or, if kept, at the end.  It is null where
+    nothing of its own is left, as for a predictor with a single value.
+    """
+    names = sorted(features)
+    usable = df.where(reduce(and_, [F.col(c).isNotNull() for c in names])).select(*[F.col(c).cast("double").alias(c) for c in names])
+    pairs = [(i, j) for i in range(len(names)) for j in range(i)]
+    spread = [F.stddev_pop(c) for c in names]
+    found = usable.agg(*spread, *[_pair_r(names[i], names[j]) for i, j in pairs]).first()
+    r = np.diag([1.0 if s else 0.0 for s in found[: len(names)]])
+    for (i, j), value in zip(pairs, found[len(names) :]):
+        r[i, j] = r[j, i] = value or 0.0
+    left, rows = list(range(len(names))), []
+    while left:
+        shares = own_shares(r[np.ix_(left, left)])
+        worst = int(shares.argmin())
+        if shares[worst] >= least_share:
+            rows += [(names[i], True, None, float(1 / share)) for i, share in zip(left, shares)]
+            break
+        rows.append((names[left.pop(worst)], False, len(rows) + 1, float(1 / shares[worst]) if shares[worst] else None))
+    return df.sparkSession.createDataFrame(rows, "feature string, kept boolean, drop_order int, vif double")

@@ -13,7 +13,6 @@ date, which the calendar bounds.
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cashcast.operators.features import FEATURE_MATRIX_SQL
 from cashcast.sources import sinks
@@ -21,55 +20,37 @@ from cashcast.sources import sinks
 TRAIN_FRACTION = 0.8
 
 
-def exclusive_prefix_sum(df: DataFrame, order: list, value: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over all rows that precede each row.
+def exclusive_prefix_sums(df: DataFrame, order: list, sums: dict[str, str], partitions: int | None = None) -> DataFrame:
+    """Add sums over all rows that precede each row; ``sums`` names the new column and the one it adds up.
 
-    ``order`` must be a total order over ``df``.  Rows are range-partitioned
-    by ``order``; each partition's running sum is computed in one ordered pass
-    over its Arrow batches, the result is checkpointed (so the partition
-    layout is fixed once), and the partition subtotals -- one row per
-    partition -- become offsets that are broadcast back.
+    ``order`` must be a total order over ``df``.  Rows are range-partitioned by
+    it, and stored so that the partitions stay as they are.  Each partition has
+    running sums of its own; the partition totals, one row for each, become
+    offsets that are broadcast back.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    schema = T.StructType(
-        ranged.schema.fields + [T.StructField("__part", T.IntegerType()), T.StructField("__local", T.LongType())]
-    )
+    sinks.shared_root(spark)
+    local = df.repartitionByRange(n_parts, *order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    totals = local.groupBy("__part").agg(*[F.sum(c).alias(f"__{out}") for out, c in sums.items()])
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__part", *[F.coalesce(F.sum(f"__{out}").over(before), F.lit(0)).alias(f"__{out}") for out in sums])
+    inside = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    running = {out: F.coalesce(F.sum(c).over(inside), F.lit(0)) for out, c in sums.items()}
+    joined = local.withColumns(running).join(F.broadcast(offsets), "__part")
+    return joined.select(*df.columns, *[(F.col(out) + F.col(f"__{out}")).alias(out) for out in sums])
 
-    def running(batches):
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        carry = 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            v = pdf[value].fillna(0).astype("int64")
-            cs = v.cumsum()
-            pdf["__part"] = part
-            pdf["__local"] = carry + cs - v
-            carry += int(cs.iloc[-1])
-            yield pdf
 
-    sinks.shared_root(spark)
-    local = ranged.mapInPandas(running, schema).checkpoint(eager=True)
-    totals = local.groupBy("__part").agg(F.sum(value).alias("__total"))
-    offsets = totals.select(
-        "__part",
-        F.coalesce(
-            F.sum("__total").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__offset"),
-    )
-    joined = local.join(F.broadcast(offsets), "__part")
-    return joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("bigint")).drop(
-        "__part", "__local", "__offset"
-    )
+def exclusive_prefix_sum(df: DataFrame, order: list, value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows that precede each row."""
+    return exclusive_prefix_sums(df, order, {out: value}, partitions)
 
 
 def positional_split(fm: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Add ``split``: 'train' for the first floor(fraction * n) rows in
     (atm_id, transaction_date) order with nulls last, 'test' for the rest."""
+    sinks.shared_root(fm.sparkSession)
+    fm = fm.checkpoint(eager=True)  # counted first and numbered then, but built once
     id_order = [F.col("atm_id").asc_nulls_last()]
     per_id = fm.groupBy("atm_id").agg(F.count("*").alias("n_rows"))
     offsets = exclusive_prefix_sum(per_id, id_order, "n_rows", "id_offset")

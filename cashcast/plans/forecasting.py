@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cashcast.functions import day_of_week, is_weekend
 from cashcast.models import forest
 from cashcast.models.forest import ForestSettings
-from cashcast.operators import cleaning, policy, positions, profile, splits
+from cashcast.operators import cleaning, deliveries, policy, positions, profile, splits
 from cashcast.operators.features import PAST_ONLY_LABEL, PAST_ONLY_PREDICTORS, SAME_DAY_LABEL, SAME_DAY_PREDICTORS
 from cashcast.plans.panel import machine_panel, past_only_feature_matrix, require_daily_rows, same_day_feature_matrix
 from cashcast.sources import sinks, tables
@@ -246,6 +246,27 @@ def model_based_replenishment_alerts(spark: SparkSession, source_dir: str) -> Da
     return out
 
 
+def plan_cash_deliveries(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Evening run: the cash to deliver to each machine that is about to run short; replaces the last plan."""
+    plan = deliveries.delivery_plan(
+        model_based_replenishment_alerts(spark, source_dir),
+        positions.latest_cash_positions(tables.positions(spark, source_dir)),
+        forest.materialize(forest_safety_buffers(spark, source_dir, settings)),
+    )
+    return sinks.write_table(plan, sinks.job_dir(spark, source_dir, "cash_deliveries"))
+
+
+def allocate_treasury_cash(spark: SparkSession, source_dir: str, capacity: float | None = None, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Share the treasury's cash among tonight's planned deliveries.
+
+    ``capacity`` defaults to the network capacity that utilisation is measured against.
+    """
+    plan = plan_cash_deliveries(spark, source_dir, settings)
+    if capacity is None:
+        capacity = profile.capacity_utilization(machine_panel(spark, source_dir)).agg(F.max("capacity")).first()[0]
+    return deliveries.allocate_cash(plan, capacity)
+
+
 # --- tuning, backtesting and drift-triggered retraining -----------------------------
 
 # Grid of the forest search: trees, depth and smallest splittable node.
@@ -290,45 +311,57 @@ def tune_forest_grid(spark: SparkSession, source_dir: str, grid=TUNING_GRID) ->
     return scores.withColumn("chosen", F.row_number().over(w) == 1)
 
 
-# Shares of the rows at which the backtest places its forecast origins.
-BACKTEST_SHARES = (0.6, 0.7, 0.8, 0.9)
+# Percentages of the rows at which the backtest places its forecast origins.
+BACKTEST_PERCENTS = (50, 60, 70, 80, 90)
+
+
+def backtest_origins(past: DataFrame, percents=BACKTEST_PERCENTS) -> list[tuple]:
+    """``(percent, origin)`` for each percentage with an origin of its own.
+
+    An origin is the last date up to which at most that part of the rows lies.
+    """
+    per_date = past.groupBy("date").agg(F.count("*").alias("c"))
+    run = per_date.select("date", F.sum("c").over(Window.orderBy("date")).alias("run"), F.sum("c").over(Window.partitionBy()).alias("n"))
+    found = run.agg(*[F.max(F.when(F.col("run") * 100 <= F.col("n") * p, F.col("date"))) for p in sorted(percents)]).first()
+    origins: list[tuple] = []
+    for percent, origin in zip(sorted(percents), found):
+        if origin is not None and (not origins or origin > origins[-1][1]):
+            origins.append((percent, origin))
+    if not origins:
+        raise ValueError("no date leaves both earlier and later rows for a backtest")
+    return origins
 
 
 def rolling_origin_backtest(
     spark: SparkSession,
     source_dir: str,
-    shares=BACKTEST_SHARES,
+    percents=BACKTEST_PERCENTS,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Refit the forecaster at successive origins and score the days after each.
 
-    Each origin is the last date whose running row count is within a share
-    of all rows (the chronological split rule); the model sees rows up to the
-    origin and scores the days up to the next origin (the last one up to the
-    end of the data) beside the naive forecast.  One row per origin.
+    The model sees rows up to an origin and scores the days up to the next one
+    (the last one up to the end of the data) beside the naive forecast.
     """
     past = forest.materialize(past_only_feature_matrix(spark, source_dir).where(F.col(PAST_ONLY_LABEL).isNotNull()))
-    origins = [splits.chronological_cutoff(past, "date", share).first()["cutoff"] for share in shares]
-
+    origins = backtest_origins(past, percents)
     results = []
-    for share, origin, until in zip(shares, origins, [*origins[1:], None]):
+    for (percent, origin), following in zip(origins, [*origins[1:], None]):
         train = past.where(F.col("date") <= F.lit(origin))
         test = past.where(F.col("date") > F.lit(origin))
-        if until is not None:
-            test = test.where(F.col("date") <= F.lit(until))
+        if following is not None:
+            test = test.where(F.col("date") <= F.lit(following[1]))
         model = forest.fit_forest(train, PAST_ONLY_PREDICTORS, PAST_ONLY_LABEL, settings)
         err = F.col(PAST_ONLY_LABEL) - F.col("prediction")
         r = model.transform(test).agg(
             F.count("*").alias("n"),
             F.avg(F.abs(err)).alias("mae"),
             F.sqrt(F.avg(err * err)).alias("rmse"),
-            F.avg(F.abs(F.col(PAST_ONLY_LABEL) - F.col("past_mean_3"))).alias("baseline_mae"),
+            F.avg(F.abs(F.col(PAST_ONLY_LABEL) - F.col("past_mean_3"))).alias("naive_mae"),
         ).first()
-        results.append((float(share), origin, train.count(), r["n"], r["mae"], r["rmse"], r["baseline_mae"]))
+        results.append((percent, origin, train.count(), r["n"], r["mae"], r["rmse"], r["naive_mae"]))
     return spark.createDataFrame(
-        results,
-        "train_share double, origin date, train_rows bigint, scored_rows bigint, mae double, rmse double, "
-        "baseline_mae double",
+        results, "train_percent int, origin date, train_rows bigint, scored_rows bigint, mae double, rmse double, naive_mae double"
     )
 
 

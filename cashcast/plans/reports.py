@@ -170,6 +170,12 @@ def collinear_predictors(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def redundant_predictors(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cashcast.operators import correlation
+
+    return correlation.drop_redundant(same_day_feature_matrix(spark, source_dir), features.SAME_DAY_PREDICTORS)
+
+
 def latest_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     return positions.latest_cash_positions(tables.positions(spark, source_dir))
 

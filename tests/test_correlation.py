@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cashcast.operators import correlation
 
@@ -39,3 +40,22 @@ def test_collinearity_screen_is_order_free(spark):
     assert a == b
     assert a["z"] == (True, None)
     assert sorted(v[0] for k, v in a.items() if k != "z") == [False, True]
+
+
+def test_redundant_predictors_find_a_planted_sum(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(600, 4)) * [1, 50, 0.01, 3]
+    x = np.column_stack([x, (x / [1, 50, 0.01, 3]).sum(1) * 8 + 5, np.full(600, 2.0), x[:, 0] + rng.normal(size=600)])
+    names = ["a", "b", "c", "d", "total", "still", "like_a"]
+    df = spark.createDataFrame([*map(tuple, x.tolist()), (None, *[1.0] * 6)], ", ".join(f"{n} double" for n in names))
+    assert df.select([F.abs(correlation._pair_r("total", n)) < 0.9 for n in names[:4]]).first() == (True,) * 4  # pairs do not show it
+    got = {r["feature"]: r for r in correlation.drop_redundant(df, names).collect()}
+    dropped = {n: r["drop_order"] for n, r in got.items() if not r["kept"]}
+    assert len(dropped) == 2 and {"still"} < set(dropped) and sorted(dropped.values()) == [1, 2] and all(got[n]["vif"] is None for n in dropped)
+    kept = [n for n in names if n not in dropped]
+    data = {n: x[:, i] for i, n in enumerate(names)}
+    for n in kept:
+        others = np.column_stack([np.ones(600), *[data[m] for m in kept if m != n]])
+        rest = data[n] - others @ np.linalg.lstsq(others, data[n])[0]
+        assert abs(got[n]["vif"] - data[n].var() / rest.var()) < 1e-6 * got[n]["vif"]
+    assert {r["vif"] for r in correlation.drop_redundant(df.limit(0), names).collect()} == {None}
