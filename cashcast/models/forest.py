@@ -16,12 +16,12 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cashcast.operators.splits import exclusive_prefix_sum
 from cashcast.sources import sinks
 
-
 # Rows of a training frame that one task scans in each pass.
 ROWS_PER_PARTITION = 250_000
 
@@ -169,12 +169,33 @@ def feature_importances(model: PipelineModel, spark) -> DataFrame:
     names = predictor_list(model)
     weights = model.stages[-1].featureImportances.toArray().tolist()
     df = spark.createDataFrame(list(zip(names, [float(w) for w in weights])), "feature string, importance double")
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return df.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def shuffled_importance(model: PipelineModel, rows: DataFrame, label: str, keys: list[str], seed: int = 42) -> DataFrame:
+    """How much the mean absolute error grows when one predictor's values are dealt out anew among ``rows``.
+
+    ``keys`` identify a row.  Rows are numbered once in the order of their keys and
+    once for each predictor in a random order; a row takes the value of the row
+    whose random number equals its own, so every value is used exactly once.
+    All orders are distributed sorts.
+    """
+    one = rows.select(*keys, label, *predictor_list(model)).withColumn("one", F.lit(1))
+    numbered = exclusive_prefix_sum(one, [F.col(k) for k in keys], "one", "place").drop("one")
+    mae = error_metrics(model.transform(numbered), label).first()["mae"]
+    results = []
+    for name in sorted(predictor_list(model)):
+        dealt = numbered.select(*keys, F.col(name).alias("dealt"), F.lit(1).alias("one"), F.xxhash64(F.lit(seed), F.lit(name), *keys).alias("luck"))
+        dealt = exclusive_prefix_sum(dealt, [F.col("luck"), *[F.col(k) for k in keys]], "one", "place").select("place", "dealt")
+        shuffled = numbered.join(dealt, "place").withColumn(name, F.col("dealt"))
+        results.append((name, mae, error_metrics(model.transform(shuffled), label).first()["mae"]))
+    scores = rows.sparkSession.createDataFrame(results, "feature string, mae double, shuffled_mae double")
+    scores = scores.withColumn("importance", F.col("shuffled_mae") - F.col("mae"))
+    order = Window.orderBy(F.desc("importance"), "feature")  # one row per predictor
+    return scores.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

@@ -112,6 +112,13 @@ def forest_error_by_location(spark: SparkSession, source_dir: str, settings: For
     return policy.forecast_error_by_location(scored, profile.latest_location_keys(tables.master(spark, source_dir)))
 
 
+def heldout_predictor_importance(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings(), seed: int = 42) -> DataFrame:
+    """What each predictor is worth to the forecaster on days it was not fitted on."""
+    rows = _past_only_split(spark, source_dir)
+    model, _ = _fit_and_score(rows, settings)
+    return forest.shuffled_importance(model, rows.where(F.col("split") == "test"), PAST_ONLY_LABEL, ["atm_number", "date"], seed)
+
+
 def train_past_only_forest(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Fit the forecaster on the training dates, score the later dates beside the
     naive baseline, and save the model with its predictor order."""

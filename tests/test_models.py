@@ -86,3 +86,16 @@ def test_partitions_of_training_frames_follow_their_rows(spark, monkeypatch):
     monkeypatch.setattr(forest, "ROWS_PER_PARTITION", 10)
     for rows, partitions in ((5, spark.sparkContext.defaultParallelism), (400, 40)):
         assert forest.materialize(spark.range(rows)).rdd.getNumPartitions() == partitions
+
+
+def test_shuffling_shows_which_predictor_matters(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.random(), rng.random(), 1.0) for i in range(400)]
+    df = spark.createDataFrame([(*r, 10 * r[1]) for r in rows], "k int, useful double, useless double, still double, y double")
+    model = forest.fit_forest(df.where("k < 200"), ["useful", "useless", "still"], "y", forest.ForestSettings(num_trees=5, max_depth=4))
+    test = df.where("k >= 200")
+    got = forest.shuffled_importance(model, test, "y", ["k"]).collect()
+    assert [r["rank"] for r in got] == [1, 2, 3] and got[0]["feature"] == "useful"
+    value = {r["feature"]: r["importance"] for r in got}
+    assert value["useful"] > 2 and abs(value["useless"]) < 0.1 and abs(value["still"]) < 1e-12
+    assert forest.shuffled_importance(model, test, "y", ["k"]).collect() == got
