@@ -16,23 +16,53 @@ BASELINE_GDP_GROWTH = 0.052
 BASELINE_INFLATION = 0.032
 
 
-def exact_median(df: DataFrame, col: str) -> DataFrame:
-    """One-row frame with the exact median of a column's non-null values.
+# A range with so many values is searched by sorting it; larger ones are narrowed first.
+SORTED_VALUES = 100_000
+_PRECISION = 10_000
 
-    Spark's exact percentile keeps a count per distinct value and merges those
-    maps map-side, so its memory follows the number of distinct values, not of
-    rows.  The daily debt ratio takes one value per risk date, so that number
-    stays bounded by the calendar.
+
+def value_at(values: DataFrame, n: int, rank: int) -> float:
+    """The value with ``rank`` others before it in sorted order, among the ``n`` rows of ``values(v)``.
+
+    Each pass estimates two values that enclose the rank, counts exactly what lies
+    below, at and between them, and goes on in the range that holds the rank.
+    A range shrinks several thousandfold per pass, so no task ever holds or
+    sorts all values.
     """
-    return df.agg(F.median(col).alias("median"))
+    while n > SORTED_VALUES:
+        share = rank / n
+        around = [max(0.0, share - 2 / _PRECISION), min(1.0, share + 2 / _PRECISION)]
+        low, high = values.agg(F.percentile_approx("v", around, _PRECISION)).first()[0]
+        v = F.col("v")
+        ranges = [v < low, v == low, (v > low) & (v < high), (v == high) & (v > low), v > high]
+        counts = values.agg(*[F.count(F.when(r, True)) for r in ranges]).first()
+        for r, n in zip(ranges, counts):
+            if rank < n:
+                break
+            rank -= n
+        if r is ranges[1] or r is ranges[3]:
+            return low if r is ranges[1] else high
+        values = values.where(r)
+    return values.orderBy("v").offset(rank).first()["v"]
+
+
+def exact_median(df: DataFrame, col: str) -> float | None:
+    """The exact median of a column's non-null values, however many distinct ones it has.  Reads ``df`` several times."""
+    values = df.select(F.col(col).cast("double").alias("v")).where("v IS NOT NULL")
+    n = values.count()
+    if not n:
+        return None
+    lower = value_at(values, n, (n - 1) // 2)
+    up_to, above = values.agg(F.count(F.when(F.col("v") <= lower, True)), F.min(F.when(F.col("v") > lower, F.col("v")))).first()
+    return lower if up_to > n // 2 else (lower + above) / 2
 
 
 def clean_daily(daily: DataFrame) -> DataFrame:
     """Fill risk labels and macro gaps, rename the location sentinel, fill the
-    debt ratio with its exact median over all daily rows."""
-    med = exact_median(daily, "debt_equity_ratio")
-    out = daily.crossJoin(F.broadcast(med))
-    return out.select(
+    debt ratio with its exact median over all daily rows.  ``daily`` is read
+    several times, so it should be a stored table."""
+    median = F.lit(exact_median(daily, "debt_equity_ratio")).cast("double")
+    return daily.select(
         "transaction_date",
         "atm_id",
         F.when(F.col("location_type") == LOCATION_SENTINEL, F.lit(LOCATION_SENTINEL_RENAMED))
@@ -41,7 +71,7 @@ def clean_daily(daily: DataFrame) -> DataFrame:
         "cash_demand_next_day",
         "total_cash_out",
         "total_transactions",
-        F.coalesce("debt_equity_ratio", "median").alias("debt_equity_ratio"),
+        F.coalesce("debt_equity_ratio", median).alias("debt_equity_ratio"),
         F.coalesce("financial_risk_label", F.lit(FILL_RISK_LABEL)).alias("financial_risk_label"),
         F.coalesce("gdp_growth_rate", F.lit(BASELINE_GDP_GROWTH)).alias("gdp_growth_rate"),
         F.coalesce("inflation_rate", F.lit(BASELINE_INFLATION)).alias("inflation_rate"),

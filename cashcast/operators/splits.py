@@ -30,8 +30,7 @@ def exclusive_prefix_sums(df: DataFrame, order: list, sums: dict[str, str], part
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sinks.shared_root(spark)
-    local = df.repartitionByRange(n_parts, *order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    local = sinks.stored_once(df.repartitionByRange(n_parts, *order).withColumn("__part", F.spark_partition_id()))
     totals = local.groupBy("__part").agg(*[F.sum(c).alias(f"__{out}") for out, c in sums.items()])
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__part", *[F.coalesce(F.sum(f"__{out}").over(before), F.lit(0)).alias(f"__{out}") for out in sums])
@@ -49,8 +48,7 @@ def exclusive_prefix_sum(df: DataFrame, order: list, value: str, out: str, parti
 def positional_split(fm: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Add ``split``: 'train' for the first floor(fraction * n) rows in
     (atm_id, transaction_date) order with nulls last, 'test' for the rest."""
-    sinks.shared_root(fm.sparkSession)
-    fm = fm.checkpoint(eager=True)  # counted first and numbered then, but built once
+    fm = sinks.stored_once(fm)  # counted first and numbered then, but built once
     id_order = [F.col("atm_id").asc_nulls_last()]
     per_id = fm.groupBy("atm_id").agg(F.count("*").alias("n_rows"))
     offsets = exclusive_prefix_sum(per_id, id_order, "n_rows", "id_offset")

@@ -58,7 +58,7 @@ def same_day_feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaned_daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.clean_daily(daily_table(spark, source_dir))
+    return cleaning.clean_daily(sinks.stored_once(daily_table(spark, source_dir)))
 
 
 def macro_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def macro_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def month_mean_macro_fill(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.group_mean_macro_fill(daily_table(spark, source_dir))
+    return cleaning.group_mean_macro_fill(sinks.stored_once(daily_table(spark, source_dir)))
 
 
 def machine_panel(spark: SparkSession, source_dir: str) -> DataFrame:

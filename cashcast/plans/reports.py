@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cashcast.operators import approx, audit, batches, cleaning, features, positions, profile, splits
 from cashcast.plans.panel import (
+    cleaned_daily_table,
     daily_table,
     machine_panel,
     past_only_feature_matrix,
@@ -111,7 +112,7 @@ def demand_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demand_by_risk_label(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.risk_label_demand_summary(cleaning.clean_daily(daily_table(spark, source_dir)))
+    return profile.risk_label_demand_summary(cleaned_daily_table(spark, source_dir))
 
 
 def monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -85,6 +85,12 @@ def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """Store rows in the checkpoint folder, for plans that read them more than once."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
