@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cashcast.llm.lookup import look_up
 from cashcast.llm.workspace import Workspace
 
 RANGES = 4096  # value ranges per dimension and node
@@ -59,8 +60,9 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, Column], target_bytes: int
     ``dimensions`` names numeric expressions over ``docs``; nulls count as the
     least value.  The tree stops where leaves hold at most ``target_bytes`` on
     average, or at ``shards`` leaves, a power of two.  A row's size is its text's UTF-8
-    bytes plus one; null texts have none.  Equal texts with equal dimensions
-    share a shard, unless their copies outweigh the balance.
+    bytes plus one; null texts have none.  Equal texts share a shard, whatever their
+    metadata, unless their copies outweigh the balance; the least value that one of
+    them has in a dimension stands for all.
 
     Returns ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``, a
     number without gaps in each shard.  No rows give no shards.
@@ -73,6 +75,9 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, Column], target_bytes: int
         *(d.cast("double").alias(name) for name, d in zip(names, dimensions.values())),
     )
     rows = work.save(rows, "rows")
+    if names:  # equal texts count as equal in every dimension, so that splits keep them together
+        texts = rows.groupBy("text_crc32").agg(*[F.min(name).alias(name) for name in names], F.count("*").alias("n"))
+        rows = work.save(look_up(rows.drop(*names), texts, "text_crc32"), "alike")
     ends = rows.agg(F.sum("size"), F.count("*"), *(f(n) for n in names for f in (F.min, F.max))).first()
     total, count = ends[0] or 0, ends[1]
     for i, name in enumerate(names):

@@ -257,3 +257,17 @@ def test_quality_learns_from_text_and_page(spark):
     later = got.loc[range(100, 400)]
     assert ((later["score"] > 0.5) == (later.index % 2 == 1)).all() and ((later["page_score"] > 0.5) == (later.index % 2 == 1)).all()
     assert quality.quality_scores(table(spark, []), labels, ["lang"]).count() == 0
+
+
+def test_copies_in_several_languages_share_a_shard(spark):
+    rng = random.Random(8)
+    texts = [" ".join(words(rng, rng.randint(5, 40))) for _ in range(300)]
+    rows = [(i, texts[i % 300], "abc"[i // 300]) for i in range(900)]
+    dimensions = {"language": F.ascii("lang"), "length": F.length("text")}
+    got = kd_shards.kd_shards(table(spark, rows), dimensions, shards=4).collect()
+    of_text = {}
+    for r in got:
+        of_text.setdefault(r["doc_id"] % 300, set()).add(r["shard"])
+    assert len(got) == 900 and all(len(shards) == 1 for shards in of_text.values())
+    sizes = [sum(r["size"] for r in got if r["shard"] == s) for s in range(4)]
+    assert max(sizes) < 1.1 * min(sizes)
