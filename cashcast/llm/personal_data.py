@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.llm import logistic
+from cashcast.llm.workspace import Workspace
 
 KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
@@ -77,7 +78,11 @@ LABELERS = 4
 
 
 def candidates(text: str) -> Iterator[tuple[int, int, tuple[int, ...], tuple[str, ...]]]:
-    """Tokens with a digit: start, end, the labelers' votes (1 secret, -1 not, 0 silent) and features."""
+    """Tokens that may be secrets: start, end, the labelers' votes (1 secret, -1 not, 0 silent) and features.
+
+    These are tokens of six or more characters with a digit among them; words
+    without digits, names and addresses are never taken for secrets.
+    """
     before = ""
     for m in _TOKEN.finditer(text):
         token = m[0]
@@ -198,23 +203,32 @@ class PersonalDataModel:
         return docs.mapInArrow(run, docs.schema)
 
 
-def fit_personal_data(docs: DataFrame, max_combinations: int = 20_000) -> PersonalDataModel:
+def fit_personal_data(docs: DataFrame) -> PersonalDataModel:
     """Learn what secrets look like from all texts of ``docs``, without labels.
 
-    Tokens are counted by votes and features; the classifier is fitted on the
-    ``max_combinations`` most frequent combinations.
+    The labelers' reliabilities come from the counts of all vote combinations
+    (a few dozen).  The classifier then learns from every combination of token
+    features, each with its share of likely secrets.  Features are coarse steps
+    (:func:`candidates`), so their combinations are limited however many tokens there are.
     """
+    spark = docs.sparkSession
+    work = Workspace(spark, "secrets")
     counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_vote_counts, "votes array<int>, features array<string>, n long")
-    totals = counted.groupBy("votes", "features").agg(F.sum("n").alias("n"))
-    rows = totals.orderBy(F.desc("n"), "votes", "features").limit(max_combinations).collect()
-    if not rows:
+    counted = work.save(counted.groupBy("votes", "features").agg(F.sum("n").alias("n")), "counts")
+    ballots = counted.groupBy("votes").agg(F.sum("n").alias("n")).orderBy("votes").collect()
+    if not ballots:
+        work.drop("counts")
         return PersonalDataModel({})
-    votes, counts = np.array([r["votes"] for r in rows]), np.array([r["n"] for r in rows], float)
-    truth = reliabilities(votes, counts)
+    truth = reliabilities(np.array([r["votes"] for r in ballots]), np.array([r["n"] for r in ballots], float))
+    likely = spark.createDataFrame([(r["votes"], float(p)) for r, p in zip(ballots, truth)], "votes array<int>, p double")
+    share = F.sum(F.col("n") * F.col("p")) / F.sum("n")
+    rows = counted.join(F.broadcast(likely), "votes").groupBy("features").agg(share.alias("p"), F.sum("n").alias("n")).orderBy("features").collect()
+    work.drop("counts")
     names = {f: i for i, f in enumerate(sorted({f for r in rows for f in r["features"]}))}
     sizes = [len(r["features"]) for r in rows]
     weights = logistic.fit(
-        np.repeat(np.arange(len(rows)), sizes), np.array([names[f] for r in rows for f in r["features"]]), truth, len(names), weight=counts,
+        np.repeat(np.arange(len(rows)), sizes), np.array([names[f] for r in rows for f in r["features"]]),
+        np.array([r["p"] for r in rows]), len(names), weight=np.array([r["n"] for r in rows], float),
     )
     return PersonalDataModel({**{f: float(weights[i]) for f, i in names.items()}, "": float(weights[-1])})
 
