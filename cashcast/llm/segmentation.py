@@ -10,11 +10,9 @@ import numpy as np
 import sentencepiece
 
 SPACE = "▁"  # stands for a space in pieces, and opens every text
-MAX_PIECE = 16
 _LONG = 128  # longer runs without a space are cut one at a time
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
-_SLOTS = 20
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -35,7 +33,6 @@ class Vocabulary:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         p = self.processor
         ids = [i for i in range(p.get_piece_size()) if not (p.is_control(i) or p.is_unknown(i) or p.is_unused(i) or p.is_byte(i))]
-        ids = [i for i in ids if len(p.id_to_piece(i)) <= MAX_PIECE]
         scores = np.array([p.get_score(i) for i in ids], float)
         # Some models mark pieces of last resort with a huge negative score; they rank just below the others.
         real = scores > -1e8
@@ -49,7 +46,8 @@ class Vocabulary:
         self._tables()
 
     def _tables(self) -> None:
-        """Two hash tables by piece; the second has those whose place in the first was taken."""
+        """Hash tables by piece; each has those whose places in the ones before were taken."""
+        self.bits = max(12, (8 * len(self.pieces)).bit_length())
         text = np.frombuffer("".join(self.pieces).encode("utf-32-le"), np.uint32)
         sizes = np.array([len(p) for p in self.pieces])
         up = _powers(_STEP, len(text) + 1)
@@ -59,10 +57,10 @@ class Vocabulary:
         values = list(self.pieces.values())
         score, ids = np.array([v[0] for v in values]), np.array([v[1] for v in values], np.int32)
         self.tables, rest = [], np.arange(len(keys))
-        for shift in (0, 17, 31, 7, 23):
+        for shift in (0, 17, 31, 7, 23, 41, 3, 29):
             slots = self.slot(keys[rest], shift)
             _, first = np.unique(slots, return_index=True)
-            table = np.zeros(1 << _SLOTS, np.uint64), np.full(1 << _SLOTS, -np.inf), np.zeros(1 << _SLOTS, np.int32)
+            table = np.zeros(1 << self.bits, np.uint64), np.full(1 << self.bits, -np.inf), np.zeros(1 << self.bits, np.int32)
             for column, value in zip(table, (keys, score, ids)):
                 column[slots[first]] = value[rest[first]]
             self.tables.append((shift, *table))
@@ -71,9 +69,8 @@ class Vocabulary:
                 return
         raise ValueError("pieces cannot be told apart")
 
-    @staticmethod
-    def slot(keys: np.ndarray, shift: int) -> np.ndarray:
-        return ((keys ^ (keys >> np.uint64(32))) * np.uint64(2 * shift + 0x9E3779B1) >> np.uint64(64 - _SLOTS - 4)) & np.uint64((1 << _SLOTS) - 1)
+    def slot(self, keys: np.ndarray, shift: int) -> np.ndarray:
+        return ((keys ^ (keys >> np.uint64(32))) * np.uint64(2 * shift + 0x9E3779B1) >> np.uint64(60 - self.bits)) & np.uint64((1 << self.bits) - 1)
 
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shift, own, score, ids = self.tables[0]
@@ -153,12 +150,12 @@ class Vocabulary:
         s, z = start_u[short], size_u[short]
         longest = int(z[0]) if len(z) else 0
         active = np.searchsorted(-z, -np.arange(longest + 2), "right")  # words of at least so many characters
-        best, back, piece = [np.zeros(active[0])], [np.zeros(active[0], np.int8)], [np.zeros(active[0], np.int32)]
+        best, back, piece = [np.zeros(active[0])], [np.zeros(active[0], np.int16)], [np.zeros(active[0], np.int32)]
         for end in range(1, longest + 1):
             k = active[end]
             at = s[:k] + end
             total = best[end - 1][:k] + self.unknown
-            length, own = np.ones(k, np.int8), -text[at - 1].astype(np.int32) - 1
+            length, own = np.ones(k, np.int16), -text[at - 1].astype(np.int32) - 1
             for size_p in range(1, min(end, self.longest) + 1):
                 score, ids = self._find((sums[at] - sums[at - size_p]) * down[at - size_p])
                 score += best[end - size_p][:k]

@@ -15,13 +15,15 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.llm.segmentation import MAX_PIECE, SPACE, Vocabulary, _string, codes
+from cashcast.llm.segmentation import SPACE, Vocabulary, _string, codes
+from cashcast.llm.workspace import Workspace
 
 CHUNK = 1 << 16
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 20  # characters that a task cuts or restores at once
 _NONE = -1e18
 
 
@@ -46,16 +48,17 @@ def scan(matrices: np.ndarray) -> np.ndarray:
 
 def transfer(vocabulary: Vocabulary, text: str, length: int) -> np.ndarray:
     """Scores of one chunk by characters already taken from it and characters it takes beyond ``length``."""
-    cut = [i for i in range(MAX_PIECE, min(length, len(text) - 1) + 1) if text[i] == SPACE != text[i - 1]]
-    out = np.full((MAX_PIECE, MAX_PIECE), _NONE)
-    exits = range(min(MAX_PIECE, len(text) - length + 1))
+    width = vocabulary.longest
+    cut = [i for i in range(width, min(length, len(text) - 1) + 1) if text[i] == SPACE != text[i - 1]]
+    out = np.full((width, width), _NONE)
+    exits = range(min(width, len(text) - length + 1))
     if cut:  # every cut of the text passes these places, so what lies between does not matter
         tail = vocabulary.best_cut(text, cut[-1])[0]
-        for k in range(MAX_PIECE):
+        for k in range(width):
             head = vocabulary.best_cut(text, k, cut[0])[0][-1]
             out[k, : len(exits)] = [head + tail[length + e - cut[-1]] for e in exits]
     else:
-        for k in range(min(MAX_PIECE, length + 1)):
+        for k in range(min(width, length + 1)):
             scores = vocabulary.best_cut(text, k)[0]
             out[k, : len(exits)] = [scores[length + e - k] for e in exits]
     return out
@@ -71,34 +74,39 @@ def chunk_bounds(matrices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(([0], exits[:-1])), exits
 
 
+def _slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in slices of up to ``BATCH_CHARS`` in size or one larger row."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    row = 0
+    while row < len(ends):
+        done = ends[row - 1] if row else 0
+        end = max(row + 1, int(np.searchsorted(ends, done + BATCH_CHARS, "right")))
+        yield batch.slice(row, end - row)
+        row = end
+
+
 def _encode_batches(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            row = 0
-            while row < len(texts):
-                end, size = row, 0
-                while end < len(texts) and (end == row or size + len(texts[end]) <= BATCH_CHARS):
-                    size += len(texts[end])
-                    end += 1
-                ids, offsets = vocabulary.encode(texts[row:end])
+            for part in _slices(batch, pc.utf8_length(batch.column("text"))):
+                ids, offsets = vocabulary.encode([t or "" for t in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, end - row), pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids.astype(np.int32)))],
+                    [part.column("doc_id"), pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids.astype(np.int32)))],
                     ["doc_id", "ids"],
                 )
-                row = end
 
     return run
 
 
 def _giants(docs: DataFrame, model: bytes, chunk: int) -> DataFrame:
     spark = docs.sparkSession
+    width = _vocabulary(model).longest
     # One row per document and text; ``copies`` brings repeated rows back at the end.
     docs = docs.groupBy("doc_id", F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     length = F.length("text") + 1
     starts = F.sequence(F.lit(0), length - 1, F.lit(chunk))
-    pieces = F.transform(starts, lambda p: F.substring(F.concat(F.lit(" "), F.col("text")), p + 1, F.lit(chunk + MAX_PIECE - 1)))
+    pieces = F.transform(starts, lambda p: F.substring(F.concat(F.lit(" "), F.col("text")), p + 1, F.lit(chunk + width - 1)))
     chunks = docs.select("doc_id", "key", "copies", length.alias("length"), F.posexplode(pieces).alias("chunk", "text"))
     chunks = chunks.withColumn("size", F.least(F.lit(chunk), F.col("length") - F.col("chunk") * chunk)).drop("length")
     chunks = chunks.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))), "doc_id", "key", "chunk")
@@ -111,7 +119,7 @@ def _giants(docs: DataFrame, model: bytes, chunk: int) -> DataFrame:
 
     def bounds(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("chunk")
-        first, last = chunk_bounds(np.stack(list(rows["matrix"])).reshape(-1, MAX_PIECE, MAX_PIECE))
+        first, last = chunk_bounds(np.stack(list(rows["matrix"])).reshape(-1, width, width))
         return rows[["doc_id", "key", "chunk"]].assign(skip=first, extra=last)
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,9 +169,8 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = _vocabulary(model).processor
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [processor.decode(ids or []) for ids in part.column("ids").to_pylist()]
+            for part in _slices(batch, pc.list_value_length(batch.column("ids"))):
+                texts = [processor.decode(ids.as_py() or []) for ids in part.column("ids")]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
@@ -173,5 +180,7 @@ def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Piece ids of every document, with the CRC-32 of the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    decoded = decode_documents(encode_documents(docs, model), model)
+    # Stored first, so that a task holds one tokenizer process at a time.
+    encoded = Workspace(spark, "pieces").save(encode_documents(docs, model), "ids")
+    decoded = decode_documents(encoded, model)
     return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.crc32("text").alias("text_crc32"))

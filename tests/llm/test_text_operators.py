@@ -217,6 +217,24 @@ def test_pieces_restore_texts_and_chunks_agree(spark, model_file):
     assert scan.encode_documents(docs.union(docs), model_file, chunk=50).count() == 2
 
 
+def test_pieces_have_the_greatest_score_of_all_cuts(model_file):
+    with open(model_file, "rb") as f:
+        vocabulary = Vocabulary(f.read())
+    rng = random.Random(5)
+    texts = ["".join(rng.choice(["a", "the", "ing", " ", "  ", "%", "1", "é", "漢", "▁"]) for _ in range(rng.randrange(1, 90))) for _ in range(60)]
+    ids, offsets = vocabulary.encode(texts)
+    score = {i: s for s, i in vocabulary.pieces.values()}
+    for text, a, b in zip(texts, offsets, offsets[1:]):
+        marked = ("\0" + text.replace("▁", "\uffff").replace(" ", "\0")).replace("\0", "▁")
+        best = [0.0]
+        for end in range(1, len(marked) + 1):
+            ways = [best[i] + vocabulary.pieces[marked[i:end]][0] for i in range(end) if marked[i:end] in vocabulary.pieces]
+            best.append(max([*ways, best[-1] + vocabulary.unknown]))
+        unknown = round((best[-1] - sum(score.get(i, 0) for i in ids[a:b].tolist())) / vocabulary.unknown, 9)
+        assert unknown == sum((c not in vocabulary.pieces) for c in marked)
+        assert vocabulary.processor.decode(ids[a:b].tolist()) == text
+
+
 def test_ledger_follows_changes_and_repeats(spark, workdir):
     ledger = TokenLedger(spark, workdir + "/ledger")
 
