@@ -7,6 +7,8 @@ so sums are exact; of equal cuts, the one with the shorter last piece is taken.
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
 SPACE = "▁"  # stands for a space in pieces, and opens every text
@@ -42,9 +44,25 @@ class Vocabulary:
         scores = np.round(scores * 4096) + np.array(ids) * 2654435761 % 4096
         self.pieces = {p.id_to_piece(i): (s, i) for i, s in zip(ids, scores.tolist())}
         self.byte_ids = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.spellings = pa.array([self._spelling(i) for i in range(p.get_piece_size())], pa.binary())
         self.longest = max(map(len, self.pieces), default=1)
         self._tables()
 
+    def _spelling(self, i: int) -> bytes:
+        """The UTF-8 bytes that an id stands for; control ids stand for none."""
+        p = self.processor
+        if p.is_byte(i):
+            return bytes([int(p.id_to_piece(i)[3:-1], 16)])
+        return b"" if p.is_control(i) else p.id_to_piece(i).replace(SPACE, " ").encode()
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids that :meth:`encode` gave; empty for null."""
+        first, last = ids.offsets[0].as_py(), ids.offsets[-1].as_py()
+        own = self.spellings.take(ids.values.slice(first, last - first))
+        spelled = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), own)
+        text = pc.binary_join(spelled, b"").cast(pa.string())
+        return pc.replace_substring_regex(text, r"\A ", "")
+
     def _tables(self) -> None:
         """Hash tables by piece; each has those whose places in the ones before were taken."""
         self.bits = max(12, (8 * len(self.pieces)).bit_length())

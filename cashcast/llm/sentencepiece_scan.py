@@ -167,11 +167,10 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
         model = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _vocabulary(model).processor
+        vocabulary = _vocabulary(model)
         for batch in batches:
             for part in _slices(batch, pc.list_value_length(batch.column("ids"))):
-                texts = [processor.decode(ids.as_py() or []) for ids in part.column("ids")]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), vocabulary.decode(part.column("ids"))], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -232,7 +233,10 @@ def test_pieces_have_the_greatest_score_of_all_cuts(model_file):
             best.append(max([*ways, best[-1] + vocabulary.unknown]))
         unknown = round((best[-1] - sum(score.get(i, 0) for i in ids[a:b].tolist())) / vocabulary.unknown, 9)
         assert unknown == sum((c not in vocabulary.pieces) for c in marked)
+        lists = pa.array([None, ids[a:b].tolist(), []], pa.list_(pa.int32()))
         assert vocabulary.processor.decode(ids[a:b].tolist()) == text
+        assert vocabulary.decode(lists.slice(1)).to_pylist() == [text, ""]
+        assert vocabulary.decode(lists).to_pylist() == ["", text, ""]
 
 
 def test_ledger_follows_changes_and_repeats(spark, workdir):
