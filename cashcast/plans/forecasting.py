@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from cashcast.functions import day_of_week, is_weekend
 from cashcast.models import forest
 from cashcast.models.forest import ForestSettings
+from cashcast.models.quantiles import forest_quantiles
 from cashcast.operators import cleaning, deliveries, policy, positions, profile, splits
 from cashcast.operators.features import PAST_ONLY_LABEL, PAST_ONLY_PREDICTORS, SAME_DAY_LABEL, SAME_DAY_PREDICTORS
 from cashcast.plans.panel import machine_panel, past_only_feature_matrix, require_daily_rows, same_day_feature_matrix
 from cashcast.sources import sinks, tables
 
 PAST_ONLY_MODEL = "past_only_forest"
+# Up to 99.9 % certainty, the share of days on which a machine should not run dry.
+DEMAND_LEVELS = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 
 
 def model_path(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -119,6 +122,31 @@ def heldout_predictor_importance(spark: SparkSession, source_dir: str, settings:
     return forest.shuffled_importance(model, rows.where(F.col("split") == "test"), PAST_ONLY_LABEL, ["atm_number", "date"], seed)
 
 
+def forecast_demand_quantiles(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """How much cash each held-out machine-day may need, at rising certainty.
+
+    Also writes the table ``demand_quantile_coverage``: the share of these days
+    that each level covers, and the share covered by the forecast plus the
+    buffers of :func:`forest_safety_buffers`.
+    """
+    rows = _past_only_split(spark, source_dir)
+    model, scored = _fit_and_score(rows, settings)
+    train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
+    keys = ["atm_number", "date"]
+    found = forest_quantiles(model, train, test, PAST_ONLY_LABEL, keys, DEMAND_LEVELS)
+    out = sinks.write_table(
+        test.select(*keys, PAST_ONLY_LABEL).join(found, keys), sinks.job_dir(spark, source_dir, "demand_quantiles", sinks.run_id())
+    )
+    shares = F.array(*[
+        F.struct(F.lit(name).alias("forecast"), F.avg((F.col(PAST_ONLY_LABEL) <= F.col(name)).cast("int")).alias("covered")) for name in DEMAND_LEVELS
+    ])
+    buffers = policy.buffer_report(scored, "prediction")
+    by_buffer = buffers.agg((F.sum(F.col("coverage") * F.col("scored_days")) / F.sum("scored_days")).alias("covered"))
+    report = out.agg(shares.alias("s")).select(F.inline("s")).unionByName(by_buffer.withColumn("forecast", F.lit("buffer")))
+    sinks.write_table(report, sinks.job_dir(spark, source_dir, "demand_quantile_coverage"))
+    return out
+
+
 def train_past_only_forest(spark: SparkSession, source_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Fit the forecaster on the training dates, score the later dates beside the
     naive baseline, and save the model with its predictor order."""
