@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashcast.sources import sinks, tables
 from cashcast.streaming import landing as landing_stream
+from cashcast.streaming import silence
 from cashcast.streaming import transactions as tx_stream
 
 
@@ -44,6 +45,12 @@ def stream_cash_floor_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def stream_silent_machines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silence.silent_machine_stream(
+        spark, tables.table_path(source_dir, "atm_transactions"), _state(spark, source_dir, "silent_machines")
+    )
+
+
 def stream_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing_stream.landing_ingest_stream(
         spark, tables.table_path(source_dir, "landing_lines"), _state(spark, source_dir, "landing_ingest")
