@@ -1,6 +1,6 @@
 """Cleaning passes over the daily table and the macro series."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashcast.functions.sqltext import decimal_text_sql, nan_to_null_sql
@@ -162,3 +162,62 @@ SELECT transaction_date, atm_id,
   inflation_rate IS NULL AS inflation_filled
 FROM d LEFT JOIN mm ON date_trunc('month', d.transaction_date) = mm.ms
 """
+
+
+def period_mean_macro_fill(daily: DataFrame, fallback_gdp: float = BASELINE_GDP_GROWTH, fallback_inflation: float = BASELINE_INFLATION) -> DataFrame:
+    """Fill missing macro rates with the mean of the nearest period that has one.
+
+    That is the month, else the quarter, else the year; without any, or without
+    a date, it is the baseline rate.  ``gdp_level`` and ``inflation_level`` name
+    what a value was filled from, and are null where it was there already.  One
+    ``ROLLUP`` yields the means of all periods; the lookup has one row per month.
+    """
+    periods = {name: F.trunc("transaction_date", name) for name in ("year", "quarter", "month")}
+    rates = {"gdp": ("gdp_growth_rate", fallback_gdp), "inflation": ("inflation_rate", fallback_inflation)}
+    means = (
+        daily.where(F.col("transaction_date").isNotNull())
+        .select(*[p.alias(name) for name, p in periods.items()], *[c for c, _ in rates.values()])
+        .rollup(*periods)
+        .agg(*[F.avg(c).alias(short) for short, (c, _) in rates.items()])
+        .where("year IS NOT NULL")
+    )
+    in_quarter, in_year = Window.partitionBy("year", "quarter"), Window.partitionBy("year")
+    of_quarter = F.col("month").isNull() & F.col("quarter").isNotNull()
+    lookup = means.select(
+        "month",
+        *[F.col(short).alias(f"{short}_month") for short in rates],
+        *[F.max(F.when(of_quarter, F.col(short))).over(in_quarter).alias(f"{short}_quarter") for short in rates],
+        *[F.max(F.when(F.col("quarter").isNull(), F.col(short))).over(in_year).alias(f"{short}_year") for short in rates],
+    ).where("month IS NOT NULL")
+    out = daily.withColumn("month", periods["month"]).join(F.broadcast(lookup), "month", "left")
+    filled, levels = [], []
+    for short, (rate, fallback) in rates.items():
+        nearest = [(F.col(f"{short}_{name}"), name) for name in ("month", "quarter", "year")]
+        filled.append(F.coalesce(rate, *[mean for mean, _ in nearest], F.lit(fallback)).alias(rate))
+        named = F.coalesce(*[F.when(mean.isNotNull(), F.lit(name)) for mean, name in nearest], F.lit("baseline"))
+        levels.append(F.when(F.col(rate).isNull(), named).alias(f"{short}_level"))
+    return out.select("transaction_date", "atm_id", *filled, *levels)
+
+
+PERIOD_MEAN_MACRO_FILL_SQL = f"""
+WITH d AS ({DAILY_FEATURES_SQL}),
+m AS (
+  SELECT *,
+    avg(gdp_growth_rate) OVER (PARTITION BY date_trunc('month', transaction_date)) AS gm,
+    avg(gdp_growth_rate) OVER (PARTITION BY date_trunc('quarter', transaction_date)) AS gq,
+    avg(gdp_growth_rate) OVER (PARTITION BY date_trunc('year', transaction_date)) AS gy,
+    avg(inflation_rate) OVER (PARTITION BY date_trunc('month', transaction_date)) AS im,
+    avg(inflation_rate) OVER (PARTITION BY date_trunc('quarter', transaction_date)) AS iq,
+    avg(inflation_rate) OVER (PARTITION BY date_trunc('year', transaction_date)) AS iy
+  FROM d WHERE transaction_date IS NOT NULL
+  UNION ALL SELECT *, NULL, NULL, NULL, NULL, NULL, NULL FROM d WHERE transaction_date IS NULL
+)
+SELECT transaction_date, atm_id,
+  coalesce(gdp_growth_rate, gm, gq, gy, 0.052) AS gdp_growth_rate,
+  coalesce(inflation_rate, im, iq, iy, 0.032) AS inflation_rate,
+  CASE WHEN gdp_growth_rate IS NOT NULL THEN NULL WHEN gm IS NOT NULL THEN 'month'
+    WHEN gq IS NOT NULL THEN 'quarter' WHEN gy IS NOT NULL THEN 'year' ELSE 'baseline' END AS gdp_level,
+  CASE WHEN inflation_rate IS NOT NULL THEN NULL WHEN im IS NOT NULL THEN 'month'
+    WHEN iq IS NOT NULL THEN 'quarter' WHEN iy IS NOT NULL THEN 'year' ELSE 'baseline' END AS inflation_level
+FROM m
+"""

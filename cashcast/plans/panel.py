@@ -69,6 +69,10 @@ def month_mean_macro_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.group_mean_macro_fill(sinks.stored_once(daily_table(spark, source_dir)))
 
 
+def period_mean_macro_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.period_mean_macro_fill(sinks.stored_once(daily_table(spark, source_dir)))
+
+
 def machine_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lazy clean machine panel from the current batches."""
     return daily.machine_daily_cash(tables.transactions(spark, source_dir))
