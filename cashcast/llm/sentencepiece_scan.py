@@ -23,7 +23,7 @@ from cashcast.llm.segmentation import SPACE, Vocabulary, _string, codes
 from cashcast.llm.workspace import Workspace
 
 CHUNK = 1 << 16
-BATCH_CHARS = 1 << 20  # characters that a task cuts or restores at once
+BATCH_CHARS = 1 << 19  # characters that a task cuts or restores at once
 _NONE = -1e18
 
 
