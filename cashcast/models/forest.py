@@ -15,10 +15,12 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cashcast.models.growing import bin_edges, grow_trees
 from cashcast.operators.splits import exclusive_prefix_sum
 from cashcast.sources import sinks
 
@@ -106,8 +108,47 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def fit_forest(train: DataFrame, predictors: list[str], label: str, settings: ForestSettings = ForestSettings()) -> PipelineModel:
-    memory = settings.max_memory_mb or split_memory_mb(train.sparkSession)
-    return forest_pipeline(predictors, label, settings, memory).fit(train)
+    """Fit a forest on all rows of ``train``, whose predictors and label must not be missing.
+
+    The trees are grown by :mod:`cashcast.models.growing` and put into the
+    saved form of an MLlib forest, which scores, saves and loads them.
+    """
+    spark = train.sparkSession
+    memory = settings.max_memory_mb or split_memory_mb(spark)
+    frame = forest_pipeline(predictors, label, settings, memory).fit(train.limit(2))
+    edges = bin_edges(train, predictors, settings.max_bins)
+    present = F.when(F.isnan(F.col(label).cast("double")), None).otherwise(F.col(label).cast("double"))
+    present = F.coalesce(present, F.raise_error(F.lit(f"rows to fit a forest on need a value in {label}")).cast("double"))
+    rows = frame.stages[0].transform(train).select(vector_to_array("features").alias("x"), present.alias("y"))
+    nodes = spark.createDataFrame(grow_trees(rows, edges, settings.num_trees, settings.max_depth, settings.seed))
+
+    split, mean = F.col("left") >= 0, F.col("total") / F.col("rows")
+    data = F.struct(
+        F.col("node").cast("int").alias("id"),
+        mean.alias("prediction"),
+        F.greatest(F.lit(0.0), F.col("squares") / F.col("rows") - mean * mean).alias("impurity"),
+        F.array("rows", "total", "squares").alias("impurityStats"),
+        F.col("rows").cast("long").alias("rawCount"),
+        F.when(split, F.col("gain")).otherwise(-1.0).alias("gain"),
+        F.col("left").cast("int").alias("leftChild"),
+        F.when(split, F.col("left") + 1).otherwise(-1).cast("int").alias("rightChild"),
+        F.struct(
+            F.col("feature").cast("int").alias("featureIndex"),
+            F.when(split, F.array("threshold")).otherwise(F.array().cast("array<double>")).alias("leftCategoriesOrThreshold"),
+            F.lit(-1).alias("numCategories"),
+        ).alias("split"),
+    )
+    folder = f"{sinks.shared_root(spark).rstrip('/')}/cashcast-forests/{sinks.run_id()}"
+    save_model(frame, folder)
+    nodes.select(F.col("tree").alias("treeID"), data.alias("nodeData")).write.mode("overwrite").parquet(f"{folder}/{_node_table(frame)}")
+    model = load_model(folder)
+    sinks.remove_own_folder(spark, folder)
+    return model
+
+
+def _node_table(model: PipelineModel) -> str:
+    """Where a saved model keeps the nodes of its trees."""
+    return f"stages/{len(model.stages) - 1}_{model.stages[-1].uid}/data"
 
 
 def _node_depths(nodes: pd.DataFrame) -> pd.DataFrame:
@@ -130,7 +171,7 @@ def cut_forest(model: PipelineModel, path: str, max_depth: int, min_split: int)
     """
     save_model(model, f"{path}/whole")
     save_model(model, f"{path}/cut")
-    table = f"stages/{len(model.stages) - 1}_{model.stages[-1].uid}/data"
+    table = _node_table(model)
     spark = SparkSession.active()
     nodes = spark.read.parquet(f"{path}/whole/{table}")
     depths = (
