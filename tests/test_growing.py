@@ -57,3 +57,15 @@ def test_missing_labels_are_refused(spark):
     df = spark.createDataFrame([(float(i), None if i == 30 else 1.0 * i) for i in range(40)], "x double, y double")
     with pytest.raises(Exception, match="need a value in y"):
         forest.fit_forest(df, ["x"], "y", forest.ForestSettings(num_trees=2, max_depth=2))
+
+
+def test_whole_trees_equal_those_grown_by_level(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    starts = np.cumsum([0, *SIZES])
+    x = np.stack([rng.integers(0, n, 500) + start for n, start in zip(SIZES, starts)]).astype(np.uint16)
+    block = {"block": 0, "group": 0, "x": x.tobytes(), "y": rng.integers(0, 100, 500).astype(float).tobytes()}
+    whole = pa.Table.from_batches(growing._whole_trees(3, 4, starts, 1, 42)(iter([pa.RecordBatch.from_pylist([block])])))
+    tasks = spark.createDataFrame([tuple(block.values())], "block int, group int, x binary, y binary")
+    levels = growing._grow_by_level(tasks, 3, 4, starts, 1, 42)
+    order = [("tree", "ascending"), ("node", "ascending")]
+    assert whole.num_rows > 30 and whole.sort_by(order).to_pylist() == levels.sort_by(order).to_pylist()
