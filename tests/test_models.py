@@ -99,3 +99,20 @@ def test_shuffling_shows_which_predictor_matters(spark):
     value = {r["feature"]: r["importance"] for r in got}
     assert value["useful"] > 2 and abs(value["useless"]) < 0.1 and abs(value["still"]) < 1e-12
     assert forest.shuffled_importance(model, test, "y", ["k"]).collect() == got
+
+
+def test_scores_equal_those_of_the_model(spark, planted):
+    model = forest.fit_forest(planted, ["x1", "x2", "x3"], "y", SMALL)
+    wanted = model.transform(planted).select("x1", "prediction").collect()
+    scored = forest.score(model, planted)
+    assert scored.columns == [*planted.columns, "prediction"]
+    assert sorted(scored.select("x1", "prediction").collect()) == sorted(wanted)
+    with pytest.raises(Exception, match="need a value in every predictor"):
+        forest.score(model, planted.withColumn("x2", F.lit(None).cast("double"))).collect()
+
+
+def test_a_smaller_forest_is_the_start_of_a_larger_one(spark, planted):
+    small, large = forest.fit_forests(planted, ["x1", "x2", "x3"], "y", [2, 5], ForestSettings(max_depth=3))
+    alone = forest.fit_forest(planted, ["x1", "x2", "x3"], "y", ForestSettings(num_trees=2, max_depth=3))
+    assert (small.stages[-1].getNumTrees, large.stages[-1].getNumTrees) == (2, 5)
+    assert small.stages[-1].toDebugString.split("\n")[1:] == alone.stages[-1].toDebugString.split("\n")[1:]
