@@ -46,3 +46,12 @@ def test_buffers_follow_the_errors(spark, source):
     mean_square = sum(r["test_days"] * r["rmse"] ** 2 for r in rows) / sum(r["test_days"] for r in rows)
     assert abs(mean_square - rows[0]["network_rmse"] ** 2) < 1e-6 * mean_square
     assert all(0 <= r["coverage"] <= 1 for r in rows)
+
+
+def test_a_plan_without_a_forecaster_trains_one_alone(spark, data_root, tmp_path, monkeypatch):
+    fits = []
+    fit = forecasting.forest.fit_forest
+    monkeypatch.setattr(forecasting, "model_path", lambda spark, source_dir, name: f"{tmp_path}/{name}")
+    monkeypatch.setattr(forecasting.forest, "fit_forest", lambda *args: fits.append(1) or fit(*args[:3], SMALL))
+    forecasting.plan_cash_deliveries(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert len(fits) == 1
