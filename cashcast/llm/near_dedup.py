@@ -89,10 +89,10 @@ def _similar_pairs(threshold: float):
     """Compare the probes of each cell with all its rows; rows come sorted by cell, probes first.
 
     Yields likely pairs, and the documents of each cell that have a partner in
-    it (``b`` is null), which are never more than the rows of the cell.
+    it (``b`` is null) with their component, which are never more than the rows of the cell.
     """
     floor = max(0.0, threshold - SKETCH_MARGIN) * SKETCH
-    names = ["cell", "a", "b", "agree"]
+    names = ["cell", "a", "b", "agree", "part"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "cell"):
@@ -131,10 +131,14 @@ def _similar_pairs(threshold: float):
             left = np.flatnonzero(best >= 0)
             right = partner[left]
             a, b = np.maximum(doc[left], doc[right]), np.minimum(doc[left], doc[right])
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (cell[left], a, b, best[left])], names)
+            yield pa.RecordBatch.from_arrays([*[pa.array(c) for c in (cell[left], a, b, best[left])], pa.nulls(len(left), pa.int64())], names)
             met = np.flatnonzero(met)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(cell[met]), pa.array(doc[met]), pa.nulls(len(met), pa.int64()), pa.array(np.zeros(len(met), np.int32))], names
+                [
+                    pa.array(cell[met]), pa.array(doc[met]), pa.nulls(len(met), pa.int64()),
+                    pa.array(np.zeros(len(met), np.int32)), pa.array(part[met]),
+                ],
+                names,
             )
 
     return run
@@ -197,11 +201,17 @@ def _links_in_cells(words: int, percent: int):
 
 
 def _links_of_rest(cells: DataFrame, components: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """All links that are left between the components of each cell."""
-    named = components.select(F.col("id").alias("doc_id"), "component")
-    cells = cells.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = cells.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    cells = cells.join(mixed.select("cell"), "cell").join(texts, "doc_id").select("cell", "doc_id", "component", "text")
+    """All links that are left between the components of each cell.
+
+    ``cells`` name the component, ``part``, that each document was in before
+    components were united.  Such a part moves as a whole, so new names are looked
+    up once for each part of a cell, and documents of united cells are left out.
+    """
+    parts = cells.select("cell", "part").distinct().join(components.withColumnRenamed("id", "part"), "part", "left")
+    parts = parts.select("cell", "part", F.coalesce("component", "part").alias("component"))
+    mixed = parts.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    cells = cells.join(parts.join(mixed.select("cell"), "cell"), ["cell", "part"])
+    cells = cells.join(texts, "doc_id").select("cell", "doc_id", "component", "text")
     return cells.repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(_links_in_cells(words, percent), "a long, b long")
 
 
@@ -292,7 +302,7 @@ def _walk(sets: DataFrame, components: DataFrame, scout: bool, seed: int, thresh
         live = left.select("doc_id", "component", "node").join(sets.select("doc_id", "tokens"), "doc_id")
     # Nodes of all depths are compared in one go.
     cells = _cells(reduce(DataFrame.union, steps.values()).where("ready"), sets)
-    pairs = work.save(cells.mapInArrow(_similar_pairs(threshold), "cell long, a long, b long, agree int"), "pairs")
+    pairs = work.save(cells.mapInArrow(_similar_pairs(threshold), "cell long, a long, b long, agree int, part long"), "pairs")
     work.drop("live", *steps)
     return pairs
 
@@ -330,7 +340,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         for choose in (_best_partners, _best_between) if scout else (_best_between,):
             links = _links(choose(_open(pairs, components)), texts, shingle_words, percent)
             components = unite_components(components, links, work)
-    rest = met.where("b IS NULL").select("cell", F.col("a").alias("doc_id")).distinct()
+    rest = met.where("b IS NULL").select("cell", F.col("a").alias("doc_id"), "part").distinct()
     components = unite_components(components, _links_of_rest(rest, components, texts, shingle_words, percent), work)
     members = signatures.join(firsts, same, "left").join(
         components.withColumnRenamed("id", "first"), "first", "left"

@@ -60,6 +60,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (root[i] == i) for i, r in got.items())
 
 
+def test_united_parts_are_not_compared_again(spark):
+    texts = table(spark, [(n, "one two three four", "en") for n in (5, 6, 7, 8)]).select("doc_id", "text")
+    cells = spark.createDataFrame([(10, 5, 2), (10, 6, 1), (20, 7, 7), (20, 8, 1)], "cell long, doc_id long, part long")
+    components = spark.createDataFrame([(2, 1)], "id long, component long")
+    links = near_dedup._links_of_rest(cells, components, texts, 2, 80).collect()
+    assert {tuple(sorted(link)) for link in links} == {(1, 7)}
+
+
 def test_rows_without_an_id_of_their_own_stay(spark):
     rng = random.Random(4)
     a, b, c, d, e, f = (" ".join(words(rng, 30)) for _ in range(6))
