@@ -69,3 +69,20 @@ def test_whole_trees_equal_those_grown_by_level(spark, monkeypatch):
     levels = growing._grow_by_level(tasks, 3, 4, starts, 1, 42)
     order = [("tree", "ascending"), ("node", "ascending")]
     assert whole.num_rows > 30 and whole.sort_by(order).to_pylist() == levels.sort_by(order).to_pylist()
+
+
+def test_only_the_smaller_of_two_siblings_is_added_up(monkeypatch):
+    added = []
+    add = growing._Cells.add
+    monkeypatch.setattr(growing._Cells, "add", lambda self, x, node, weight, label: added.append(weight.sum()) or add(self, x, node, weight, label))
+    rng = np.random.default_rng(8)
+    starts = np.cumsum([0, *SIZES])
+    x = np.stack([rng.integers(0, n, 500) + start for n, start in zip(SIZES, starts)]).astype(np.uint16)
+    block = {"block": 0, "group": 0, "x": x.tobytes(), "y": rng.integers(0, 100, 500).astype(float).tobytes()}
+    nodes = pa.Table.from_batches(growing._whole_trees(1, 4, starts, 1, 42)(iter([pa.RecordBatch.from_pylist([block])]))).to_pylist()
+    rows = {n["node"]: n["rows"] for n in nodes}
+    levels = [[0]]
+    while children := [n["left"] for n in nodes if n["node"] in levels[-1] and n["left"] >= 0]:
+        levels.append([c for left in children for c in (left, left + 1)])
+    smaller = [sum(min(rows[a], rows[b]) for a, b in zip(level[::2], level[1::2])) for level in levels[1:4]]
+    assert len(levels) == 5 and added == [rows[0], *smaller]
