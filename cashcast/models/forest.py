@@ -105,9 +105,12 @@ def materialize(df: DataFrame) -> DataFrame:
     their number grows: adaptive execution coalesces a result by its bytes,
     but every pass MLlib makes over a frame runs one task per partition.
     """
-    spark = df.sparkSession
-    sinks.shared_root(spark)
-    stored = df.checkpoint(eager=True)
+    return spread(sinks.stored_once(df))
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal out stored rows as :func:`materialize` does, and store them so."""
+    spark = stored.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, -(-stored.count() // ROWS_PER_PARTITION))
     return stored.repartition(partitions).checkpoint(eager=True)
 

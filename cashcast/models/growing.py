@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from cashcast.sources.sinks import stored_once
 
 ROWS_PER_BLOCK = 4_000_000  # a binned row takes two bytes per predictor and eight for its label
-SLICE = 1 << 18  # rows that are followed through a tree at once
+SLICE = 1 << 16  # rows that are followed through a tree at once; they should fit into a core's cache
 NODES_PER_PART = 256  # nodes whose sums are merged together
+JOINT_CELLS = 1 << 14  # predictors are counted together while their bins make no more cells than this
 NOISE = 1e-10  # a smaller gain, as a share of the labels' mean square, is rounding
 
 # How often a tree sees a row, by a random number of 16 bits.
@@ -108,14 +109,15 @@ def _drawn(x: np.ndarray, y: np.ndarray, tree: int, block: int, seed: int) -> It
         yield np.stack([c.take(rows) for c in x]), weight, y.take(rows)
 
 
-def _step(x: np.ndarray, at: np.ndarray, tree: dict[str, np.ndarray]) -> np.ndarray:
-    """The nodes that rows reach from the nodes ``at``; a leaf keeps its rows."""
-    place = tree["feature"].take(at)
-    place *= x.shape[1]
-    place += np.arange(x.shape[1])
-    right = x.ravel().take(place) > tree["bin"].take(at)
-    at = tree["left"].take(at)
-    at += right
+def _follow(x: np.ndarray, at: np.ndarray, tree: dict[str, np.ndarray], steps: int) -> np.ndarray:
+    """The nodes that rows reach from the nodes ``at`` in so many steps; a leaf keeps its rows."""
+    bins, row, first = x.ravel(), np.arange(x.shape[1]), tree["feature"] * x.shape[1]
+    for _ in range(steps):
+        place = first.take(at)
+        place += row
+        right = bins.take(place) > tree["bin"].take(at)
+        at = tree["left"].take(at)
+        at += right
     return at
 
 
@@ -126,18 +128,31 @@ def _node_totals(nodes: int, node: np.ndarray, weight: np.ndarray, label: np.nda
 
 
 class _Cells:
-    """Counts and sums of the labels that arrive at some nodes, by predictor and bin."""
+    """Counts and sums of the labels that arrive at some nodes, by predictor and bin.
+
+    Where there are few nodes, some predictors are counted together, by all
+    combinations of their bins, so that rows are added up fewer times.
+    """
 
     def __init__(self, nodes: int, starts: np.ndarray):
-        self.nodes, self.starts = nodes, starts
-        self.found = [np.zeros((2, nodes * n)) for n in np.diff(starts)]
+        self.nodes, self.starts, self.widths = nodes, starts, np.diff(starts)
+        self.joint: list[list[int]] = []
+        for i in np.argsort(-self.widths, kind="stable"):
+            fitting = [j for j in self.joint if nodes * self.widths[[*j, i]].prod() <= JOINT_CELLS]
+            if fitting:
+                fitting[0].append(i)
+            else:
+                self.joint.append([i])
+        self.found = [np.zeros((2, nodes * self.widths[j].prod())) for j in self.joint]
 
     def add(self, x: np.ndarray, node: np.ndarray, weight: np.ndarray, label: np.ndarray) -> None:
         amount = weight * label
-        for i, sums in enumerate(self.found):
-            key = node * (self.starts[i + 1] - self.starts[i])
-            key -= self.starts[i]
-            key += x[i]
+        for joint, sums in zip(self.joint, self.found):
+            key = node
+            for i in joint:
+                key = key * self.widths[i]
+                key -= self.starts[i]
+                key += x[i]
             for total, values in zip(sums, (weight, amount)):
                 if len(total) > 4 * len(key):
                     np.add.at(total, key, values)
@@ -146,8 +161,13 @@ class _Cells:
 
     def by_node(self) -> np.ndarray:
         """The counts of each node, and its sums."""
-        empty = np.zeros((2, self.nodes, 0))
-        return np.concatenate([f.reshape(2, self.nodes, -1) for f in self.found] or [empty], axis=2)
+        cells = np.zeros((2, self.nodes, self.starts[-1]))
+        for joint, sums in zip(self.joint, self.found):
+            sums = sums.reshape(2, self.nodes, *self.widths[joint])
+            for axis, i in enumerate(joint, 2):
+                others = tuple(a for a in range(2, sums.ndim) if a != axis)
+                cells[:, :, self.starts[i] : self.starts[i + 1]] = sums.sum(axis=others)
+        return cells
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
@@ -171,9 +191,7 @@ def _level_sums(trees: list[dict[str, np.ndarray]], depth: int, starts: np.ndarr
         nodes, first = tree["open"], len(tree["left"]) - tree["open"]
         totals, found = np.zeros((nodes, 3)), _Cells(nodes, starts)
         for bins, weight, label in _drawn(x, y, number, block, seed):
-            node = np.zeros(len(label), np.int64)
-            for _ in range(depth):
-                node = _step(bins, node, tree)
+            node = _follow(bins, np.zeros(len(label), np.int64), tree, depth)
             bins, node, weight, label = _still_open(bins, node - first, weight, label)
             totals += _node_totals(nodes, node, weight, label)
             found.add(bins, node, weight, label)
@@ -314,7 +332,7 @@ def _whole_trees(num_trees: int, max_depth: int, starts: np.ndarray, groups: int
             level = {name: tree[name][first:end] for name in ("feature", "bin", "left")}
             for i, (bins, node, weight, label) in enumerate(slices):
                 bins, node, weight, label = _only(np.flatnonzero((left >= 0).take(node)), bins, node, weight, label)
-                slices[i] = bins, _step(bins, node, level) - end, weight, label
+                slices[i] = bins, _follow(bins, node, level, 1) - end, weight, label
 
     return run
 

@@ -53,6 +53,24 @@ def test_nodes_hold_the_rows_that_their_splits_send_them(spark, workdir, monkeyp
             assert sum(c["rawCount"] for c in children) == n["rawCount"] and all(c["rawCount"] for c in children)
 
 
+def test_predictors_counted_together_have_the_same_sums(monkeypatch):
+    rng = np.random.default_rng(9)
+    starts = np.cumsum([0, *SIZES])
+    x = np.stack([rng.integers(0, n, 400) + start for n, start in zip(SIZES, starts)]).astype(np.uint16)
+    node, weight, label = rng.integers(0, 3, 400), rng.integers(1, 4, 400).astype(float), rng.integers(0, 100, 400).astype(float)
+    found = {}
+    for limit in (0, 20, 1 << 14):
+        monkeypatch.setattr(growing, "JOINT_CELLS", limit)
+        cells = growing._Cells(3, starts)
+        cells.add(x, node, weight, label)
+        found[len(cells.found)] = cells.by_node()
+    expected = np.zeros((2, 3, starts[-1]))
+    for bins in x:
+        np.add.at(expected, (0, node, bins), weight)
+        np.add.at(expected, (1, node, bins), weight * label)
+    assert set(found) == {3, 2, 1} and all((f == expected).all() for f in found.values())
+
+
 def test_missing_labels_are_refused(spark):
     df = spark.createDataFrame([(float(i), None if i == 30 else 1.0 * i) for i in range(40)], "x double, y double")
     with pytest.raises(Exception, match="need a value in y"):
