@@ -53,6 +53,21 @@ def test_machine_panel_merges_spellings(spark):
     assert (eight.batches, eight.cash_out, eight.transactions) == (2, -20.0, 1)
 
 
+def test_machine_panel_takes_all_values_from_the_latest_load_without_sorting(spark):
+    loads = [
+        (1, d("2024-01-01"), "7", 100.0, 3, ts("2024-01-02 01:00:00")),
+        (1, d("2024-01-03"), "ATM_8", None, None, ts("2024-01-04 01:00:00")),
+        (1, d("2024-01-03"), "ATM_8", None, None, ts("2024-01-04 01:00:00")),
+        (2, d("2024-01-03"), "8", 50.0, 2, ts("2024-01-04 01:00:00")),
+        (3, d("2024-01-03"), "8", 70.0, 1, ts("2024-01-04 01:00:00")),
+        (3, None, "8", 90.0, 1, ts("2024-01-05 01:00:00")),
+    ]
+    panel = daily.machine_daily_cash(spark.createDataFrame(loads, TX_SCHEMA))
+    assert [tuple(r) for r in panel.collect()] == [(8, d("2024-01-03"), 2, 50.0, 2)]
+    plan = panel._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_validation_reasons(spark):
     checked = batches.with_reject_reason(_loads(spark))
     reasons = sorted((r.batch_id, r.reason) for r in checked.where(F.col("reason").isNotNull()).collect())
